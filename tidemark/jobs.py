@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import approx, diagnostics, facts, features, model, quality, serving, staging
+from tidemark.plans import nightly
+from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES
+from tidemark.session import new_workspace
+from tidemark.sources import ingest, landing, store, upsert
 from tidemark.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -284,3 +288,123 @@ def approx_news_symbols_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.return_quantiles(facts.fct_prices_daily(read_table(spark, root, "raw_prices")))
+
+
+# --- loads, merges and landing views ------------------------------------------------
+
+DEFAULT_LOAD_TS = dt.datetime(2025, 1, 2, 23, 0, 0)
+DEFAULT_SINCE = dt.datetime(2024, 12, 30, 0, 0, 0)
+
+
+def _load(spark: SparkSession, root: str, kind: str, load_ts, warehouse: str | None) -> DataFrame:
+    """Append one kind of landed responses to its raw table in `warehouse`
+    (a fresh run folder by default), writing the quarantine beside it, and
+    return the rows appended by this load."""
+    warehouse = warehouse or new_workspace(spark, f"load-{kind}")
+    responses = read_table(spark, root, f"{kind}_responses")
+    if kind == "price":
+        rows, problems, schema = ingest.ingest_price_responses(responses, load_ts), ingest.price_problems(responses), RAW_PRICES
+    elif kind == "news":
+        rows, problems, schema = ingest.ingest_news_responses(responses, load_ts), ingest.news_problems(responses), RAW_NEWS
+    else:
+        rows, problems, schema = ingest.ingest_earnings_responses(responses, load_ts), ingest.earnings_problems(responses), RAW_EARNINGS
+    table = {"price": "raw_prices", "news": "raw_news", "earnings": "raw_earnings"}[kind]
+    store.append_rows(problems.withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz")), f"{warehouse}/quarantine")
+    store.append_rows(rows, f"{warehouse}/{table}", schema)
+    return spark.read.schema(schema).parquet(f"{warehouse}/{table}").where(
+        F.col("load_ts") == F.lit(load_ts).cast("timestamp_ntz")
+    )
+
+
+def ingest_price_responses(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS, warehouse: str | None = None) -> DataFrame:
+    return _load(spark, root, "price", load_ts, warehouse)
+
+
+def ingest_news_responses(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS, warehouse: str | None = None) -> DataFrame:
+    return _load(spark, root, "news", load_ts, warehouse)
+
+
+def ingest_earnings_responses(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS, warehouse: str | None = None) -> DataFrame:
+    return _load(spark, root, "earnings", load_ts, warehouse)
+
+
+def quarantine_bad_responses(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """List unusable responses and write the list beside the raw tables."""
+    warehouse = warehouse or new_workspace(spark, "quarantine")
+    q = ingest.quarantine(
+        read_table(spark, root, "price_responses"),
+        read_table(spark, root, "news_responses"),
+        read_table(spark, root, "earnings_responses"),
+    )
+    q.write.mode("overwrite").parquet(f"{warehouse}/quarantine")
+    return spark.read.parquet(f"{warehouse}/quarantine")
+
+
+def pack_candles(spark: SparkSession, root: str) -> DataFrame:
+    return landing.pack_candles(read_table(spark, root, "raw_prices"))
+
+
+def news_window(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 30) -> DataFrame:
+    return landing.news_window(read_table(spark, root, "raw_news"), as_of, days_back)
+
+
+def _merge(spark: SparkSession, table_dir: str, merged: DataFrame) -> DataFrame:
+    store.publish(merged, table_dir)
+    return store.read_published(spark, table_dir)
+
+
+def upsert_raw_prices(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS, warehouse: str | None = None) -> DataFrame:
+    """Merge tonight's candles into the price history and publish it; the
+    stored history is the last published merge, else the raw table."""
+    table_dir = f"{warehouse or new_workspace(spark, 'upsert')}/prices_current"
+    history = store.read_published(spark, table_dir)
+    if history is None:
+        history = read_table(spark, root, "raw_prices")
+    merged = upsert.merge_prices(history, read_table(spark, root, "price_responses"), load_ts)
+    return _merge(spark, table_dir, merged)
+
+
+def upsert_raw_earnings(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS, warehouse: str | None = None) -> DataFrame:
+    table_dir = f"{warehouse or new_workspace(spark, 'upsert')}/earnings_current"
+    history = store.read_published(spark, table_dir)
+    if history is None:
+        history = read_table(spark, root, "raw_earnings")
+    merged = upsert.merge_earnings(history, read_table(spark, root, "earnings_responses"), load_ts)
+    return _merge(spark, table_dir, merged)
+
+
+def upsert_raw_news(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS, warehouse: str | None = None) -> DataFrame:
+    table_dir = f"{warehouse or new_workspace(spark, 'upsert')}/news_articles"
+    history = store.read_published(spark, table_dir)
+    if history is None:
+        history = upsert.news_history_from_raw(read_table(spark, root, "raw_news"))
+    merged = upsert.merge_news(history, read_table(spark, root, "news_responses"), load_ts)
+    return _merge(spark, table_dir, merged)
+
+
+# --- nightly plans -----------------------------------------------------------------------
+
+def nightly_transform(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    warehouse = warehouse or new_workspace(spark, "warehouse")
+    return nightly.nightly_transform(*_raw(spark, root), warehouse)
+
+
+def train_and_predict(
+    spark: SparkSession, root: str, run_ts=DEFAULT_LOAD_TS, model_version: str = "v1", warehouse: str | None = None
+) -> DataFrame:
+    """Transform (gated by the mart checks), then train and append both logs."""
+    warehouse = warehouse or new_workspace(spark, "warehouse")
+    feats = nightly.nightly_transform(*_raw(spark, root), warehouse)
+    run_dir = f"{warehouse}/runs/{store.new_version()}-{model_version}"
+    return nightly.train_and_predict(
+        feats, run_dir, f"{warehouse}/mart/ml_model_metrics", f"{warehouse}/mart/ml_predictions_daily", run_ts, model_version
+    )
+
+
+def incremental_features(spark: SparkSession, root: str, since=DEFAULT_SINCE, warehouse: str | None = None) -> DataFrame:
+    """Publish a full rebuild if none exists, then refresh touched symbols."""
+    warehouse = warehouse or new_workspace(spark, "warehouse")
+    raw = _raw(spark, root)
+    if nightly.published_features(spark, warehouse) is None:
+        nightly.nightly_transform(*raw, warehouse)
+    return nightly.incremental_features(*raw, since, warehouse)

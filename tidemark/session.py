@@ -45,17 +45,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish tables write below it, so the folder must
     be reachable from every executor (HDFS, object store, shared mount).
+    Where the session names none, a folder inside the SQL warehouse
+    directory (itself shared storage on a cluster) is set as the checkpoint
+    directory.
     """
-    checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    checkpoint_dir = sc.getCheckpointDir()
     if not checkpoint_dir:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-            checkpoint_dir = spark.sparkContext.getCheckpointDir()
-    if not checkpoint_dir:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            configured = f"{warehouse}/_tidemark_work"
+        sc.setCheckpointDir(configured)
+        checkpoint_dir = sc.getCheckpointDir()
     return checkpoint_dir.rstrip("/")
 
 
