@@ -18,6 +18,7 @@ from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES
 from tidemark.session import new_workspace
 from tidemark.sources import ingest, landing, store, upsert
 from tidemark.sources.tables import read_table
+from tidemark.streaming import queries as streams
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 DEFAULT_SYMBOL = "QVX"
@@ -408,3 +409,33 @@ def incremental_features(spark: SparkSession, root: str, since=DEFAULT_SINCE, wa
     if nightly.published_features(spark, warehouse) is None:
         nightly.nightly_transform(*raw, warehouse)
     return nightly.incremental_features(*raw, since, warehouse)
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, start, read, root: str, name: str) -> DataFrame:
+    """Run a streaming job over everything that has landed, then read it."""
+    out_dir = new_workspace(spark, f"stream-{name}")
+    query = start(spark, root, out_dir, available_now=True)
+    query.awaitTermination()
+    return read(spark, out_dir)
+
+
+def stream_news_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, streams.start_news_daily_counts, streams.read_news_daily_counts, root, "news-counts")
+
+
+def stream_latest_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, streams.start_latest_predictions, streams.read_latest_predictions, root, "latest-predictions")
+
+
+def stream_news_responses(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, streams.start_news_responses, streams.read_news_responses, root, "news-responses")
+
+
+def stream_price_responses(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, streams.start_price_responses, streams.read_price_responses, root, "price-responses")
+
+
+def stream_price_returns(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, streams.start_price_returns, streams.read_price_returns, root, "price-returns")
