@@ -6,7 +6,9 @@ from tidemark.functions.columns import (
     band_of,
     epoch_to_utc,
     finite_or_null,
+    hours_between,
     nan_to_null,
+    ntz_epoch_micros,
     percent_2dp,
     round_half_even_2dp,
     sigmoid,

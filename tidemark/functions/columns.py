@@ -26,6 +26,22 @@ def utc_date_of_epoch(seconds: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
 
 
+def ntz_epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-free timestamp,
+    computed from its calendar fields so no session zone (and no daylight
+    saving gap) is involved."""
+    t = _col(ts)
+    day_micros = F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return day_micros + clock + seconds
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """(end - start) in hours as a double, for zone-free timestamps."""
+    return (ntz_epoch_micros(end) - ntz_epoch_micros(start)) / F.lit(3.6e9)
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; every other value passes unchanged."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))

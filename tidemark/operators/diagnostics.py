@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.facts import news_daily_counts
+from tidemark.functions import hours_between
+from tidemark.operators.facts import earliest_copy, news_daily_counts
 
 
 def price_bar_violations(raw_prices: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def first_loads(articles: DataFrame) -> DataFrame:
         articles.where(F.col("article_id").isNotNull())
         .groupBy("symbol", "article_id")
         .agg(
-            F.min_by(F.struct("published_at", "headline"), "load_ts").alias("r"),
+            F.min_by(F.struct("published_at", "headline"), earliest_copy()).alias("r"),
             F.min("load_ts").alias("first_load_ts"),
         )
         .select("symbol", "article_id", "r.published_at", "r.headline", "first_load_ts")
@@ -84,7 +85,7 @@ def late_news_arrivals(articles: DataFrame, min_delay_days: float = 7) -> DataFr
     """Articles whose first load came more than min_delay_days after
     publication; delay in hours."""
     first = first_loads(articles)
-    delay = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.col("first_load_ts")) / F.lit(3.6e9)
+    delay = hours_between("published_at", "first_load_ts")
     return first.select(
         "symbol", "article_id", "published_at", "first_load_ts", delay.alias("delay_hours")
     ).where(F.col("delay_hours") > F.lit(24.0 * min_delay_days))
@@ -173,7 +174,7 @@ def dedupe_news_articles(raw_news: DataFrame) -> DataFrame:
     return (
         rows.groupBy(F.col("a.id").alias("article_id"))
         .agg(
-            F.min_by(first, "load_ts").alias("r"),
+            F.min_by(first, earliest_copy()).alias("r"),
             F.sort_array(F.collect_set("symbol")).alias("symbols"),
             F.count(F.lit(1)).alias("n_rows"),
             F.min("load_ts").alias("first_load_ts"),

@@ -8,7 +8,7 @@ per symbol by the trading calendar, are windowed per symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import article_fields, article_key, nan_to_null, utc_date_of_epoch
@@ -94,6 +94,18 @@ def news_articles(raw_news: DataFrame, require_time: bool = True) -> DataFrame:
     )
 
 
+def earliest_copy() -> Column:
+    """Ordering of an article's copies: earliest load first, then the most
+    complete copy (headline, then publication time present), then payload
+    text, so the chosen copy is deterministic even when copies disagree."""
+    return F.struct(
+        F.col("load_ts"),
+        F.col("headline").isNull(),
+        F.col("published_at").isNull(),
+        F.col("raw_payload"),
+    )
+
+
 def news_daily_counts(raw_news: DataFrame) -> DataFrame:
     """Distinct articles per symbol and UTC publication date.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import band_of, finite_or_null, percent_2dp, round_half_even_2dp
+from tidemark.operators.facts import earliest_copy
 
 QC_COLUMNS = ["date", "symbol", "p_up", "pred_label", "auc", "accuracy", "n_rows", "model_version"]
 DEFAULT_MIN_AUC = 0.65
@@ -164,7 +165,10 @@ def recent_news(
     if symbol is not None:
         rows = rows.where(F.col("symbol") == F.lit(symbol))
     first = rows.groupBy("symbol", "article_id").agg(
-        F.min_by(F.struct("published_at", "headline", F.col("a.source").alias("source"), F.col("a.url").alias("url")), "load_ts").alias("r")
+        F.min_by(
+            F.struct("published_at", "headline", F.col("a.source").alias("source"), F.col("a.url").alias("url")),
+            earliest_copy(),
+        ).alias("r")
     )
     return (
         first.select("r.published_at", "symbol", "article_id", "r.source", "r.headline", "r.url")
