@@ -9,6 +9,7 @@ from tidemark.functions.columns import (
     hours_between,
     nan_to_null,
     ntz_epoch_micros,
+    ntz_literal,
     percent_2dp,
     round_half_even_2dp,
     sigmoid,

@@ -6,6 +6,8 @@ expressions stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,17 @@ def utc_date_of_epoch(seconds: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
 
 
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a datetime, an ISO string or a
+    Column.  A Python datetime is written out as text first: F.lit on a
+    datetime would pass through the session time zone."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def ntz_epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-free timestamp,
     computed from its calendar fields so no session zone (and no daylight

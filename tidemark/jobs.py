@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import ntz_literal
 from tidemark.operators import approx, diagnostics, facts, features, model, quality, serving, staging
 from tidemark.plans import nightly
 from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES
@@ -310,10 +311,10 @@ def _load(spark: SparkSession, root: str, kind: str, load_ts, warehouse: str | N
     else:
         rows, problems, schema = ingest.ingest_earnings_responses(responses, load_ts), ingest.earnings_problems(responses), RAW_EARNINGS
     table = {"price": "raw_prices", "news": "raw_news", "earnings": "raw_earnings"}[kind]
-    store.append_rows(problems.withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz")), f"{warehouse}/quarantine")
+    store.append_rows(problems.withColumn("load_ts", ntz_literal(load_ts)), f"{warehouse}/quarantine")
     store.append_rows(rows, f"{warehouse}/{table}", schema)
     return spark.read.schema(schema).parquet(f"{warehouse}/{table}").where(
-        F.col("load_ts") == F.lit(load_ts).cast("timestamp_ntz")
+        F.col("load_ts") == ntz_literal(load_ts)
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import ntz_literal
 from tidemark.operators import facts, features, model, quality, staging
 from tidemark.schemas import ML_MODEL_METRICS, ML_PREDICTIONS_DAILY
 from tidemark.sources import store
@@ -105,7 +106,7 @@ def train_and_predict(
     model.fit_per_symbol(split).write.mode("overwrite").parquet(f"{run_dir}/models")
     models = spark.read.parquet(f"{run_dir}/models")
 
-    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    stamp = ntz_literal(run_ts)
     metrics = model.holdout_metrics(split, models).select(
         stamp.alias("trained_at"), "symbol", "auc", "accuracy", "n_rows", F.lit(model_version).alias("model_version")
     )
@@ -122,7 +123,7 @@ def train_and_predict(
 
 def touched_symbols(raw_prices: DataFrame, raw_news: DataFrame, raw_earnings: DataFrame, since) -> DataFrame:
     """Symbols with any raw row loaded after `since`."""
-    cut = F.lit(since).cast("timestamp_ntz")
+    cut = ntz_literal(since)
     parts = [t.where(F.col("load_ts") > cut).where(F.col("symbol").isNotNull()).select("symbol")
              for t in (raw_prices, raw_news, raw_earnings)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()

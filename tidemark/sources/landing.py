@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import ntz_literal
 from tidemark.operators.facts import current_bars
 
 
@@ -40,7 +41,7 @@ def candles_as_responses(packed: DataFrame, fetched_at) -> DataFrame:
     payload = F.to_json(
         F.struct(F.col("status").alias("s"), "t", "o", "h", "l", "c", "v"), {"ignoreNullFields": "false"}
     )
-    return packed.select("symbol", payload.alias("payload"), F.lit(fetched_at).cast("timestamp_ntz").alias("fetched_at"))
+    return packed.select("symbol", payload.alias("payload"), ntz_literal(fetched_at).alias("fetched_at"))
 
 
 def news_window(raw_news: DataFrame, as_of: dt.date, days_back: int = 30) -> DataFrame:

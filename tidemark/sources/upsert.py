@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import nan_to_null
+from tidemark.functions import nan_to_null, ntz_literal
 from tidemark.operators.facts import news_articles
 from tidemark.sources.ingest import earnings_quarters, news_articles_from_responses, price_bars
 
@@ -42,7 +42,7 @@ def merge_prices(history: DataFrame, responses: DataFrame, load_ts) -> DataFrame
     )
     incoming_bars = price_bars(latest_response_per_symbol(responses))
     incoming = incoming_bars.where(F.col("ts").isNotNull()).select(
-        "symbol", "ts", *PRICE_VALUES, F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"),
+        "symbol", "ts", *PRICE_VALUES, ntz_literal(load_ts).alias("load_ts"),
         F.lit(1).alias("_src"), F.lit(0).alias("_pos"),
     )
     both = stored.unionByName(incoming)
@@ -60,7 +60,7 @@ def merge_earnings(history: DataFrame, responses: DataFrame, load_ts) -> DataFra
     )
     quarters = earnings_quarters(latest_response_per_symbol(responses))
     incoming = quarters.where(F.col("report_date").isNotNull()).select(
-        "symbol", "report_date", *EARNINGS_VALUES, F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"),
+        "symbol", "report_date", *EARNINGS_VALUES, ntz_literal(load_ts).alias("load_ts"),
         F.lit(1).alias("_src"), F.col("pos").alias("_pos"),
     )
     both = stored.unionByName(incoming)
@@ -83,7 +83,7 @@ def merge_news(history: DataFrame, responses: DataFrame, load_ts) -> DataFrame:
     the stored articles and every article of tonight's responses.  history
     has the MERGED_NEWS columns (use news_history_from_raw for a raw table)."""
     incoming = news_articles_from_responses(responses).where(F.col("article_id").isNotNull()).select(
-        "symbol", "article_id", "published_at", "headline", F.lit(load_ts).cast("timestamp_ntz").alias("first_load_ts")
+        "symbol", "article_id", "published_at", "headline", ntz_literal(load_ts).alias("first_load_ts")
     )
     both = history.select(*MERGED_NEWS).unionByName(incoming)
     return both.groupBy("symbol", "article_id").agg(
