@@ -72,3 +72,9 @@ def test_headline_normalisation_laws():
     assert norm("  Café   Opens\tNew  STORE ") == norm("café opens new store") == "café opens new store"
     assert norm("   ") == ""
     assert norm(None) is None
+
+
+def test_composed_and_decomposed_accents_match():
+    composed = "Café Opens"
+    decomposed = "Café Opens"
+    assert diagnostics.normalise_headline_text(composed) == diagnostics.normalise_headline_text(decomposed)

@@ -228,6 +228,10 @@ def realized_prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return serving.realized_prediction_accuracy(_realized_calls(spark, root))
 
 
+def band_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return serving.band_calibration(_realized_calls(spark, root))
+
+
 def realized_auc(spark: SparkSession, root: str) -> DataFrame:
     calls = _realized_calls(spark, root).where(F.col("p_up").isNotNull())
     return model.rank_auc(calls, "symbol", "p_up", "up").select(

@@ -239,3 +239,16 @@ def realized_prediction_accuracy(calls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_scored"),
         F.count(F.when(F.col("pred_label") == F.col("up"), F.lit(1))).alias("n_hits"),
     ).withColumn("hit_rate", F.col("n_hits") / F.col("n_scored"))
+
+
+def band_calibration(calls: DataFrame) -> DataFrame:
+    """Realized hit rate of logged calls per confidence band: whether
+    STRONG calls come true more often than MODERATE and WEAK ones.  `calls`
+    is realized_calls output; calls with a NULL probability have no band
+    and are left out."""
+    banded = calls.withColumn("band", band_of("p_up")).where(F.col("band").isNotNull())
+    return banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count(F.when(F.col("pred_label") == F.col("up"), F.lit(1))).alias("n_hits"),
+        F.avg("up").alias("up_rate"),
+    ).withColumn("hit_rate", F.col("n_hits") / F.col("n_scored"))
