@@ -16,7 +16,7 @@ from tidemark.functions import ntz_literal
 from tidemark.operators import approx, diagnostics, facts, features, model, quality, serving, staging
 from tidemark.plans import nightly
 from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES
-from tidemark.session import new_workspace
+from tidemark.session import new_workspace, shared_dir
 from tidemark.sources import ingest, landing, store, upsert
 from tidemark.sources.tables import read_table
 from tidemark.streaming import queries as streams
@@ -113,13 +113,20 @@ def fit_per_symbol(spark: SparkSession, root: str) -> DataFrame:
     return model.fit_per_symbol(model.time_split(model.training_window(_features(spark, root))))
 
 
+def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise df in the shared checkpoint folder and cut its lineage,
+    so the fit and the evaluation do not each rebuild the features."""
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def train_per_symbol(spark: SparkSession, root: str) -> DataFrame:
-    split = model.time_split(model.training_window(_features(spark, root)))
+    split = _checkpointed(spark, model.time_split(model.training_window(_features(spark, root))))
     return model.holdout_metrics(split, model.fit_per_symbol(split))
 
 
 def score_latest(spark: SparkSession, root: str) -> DataFrame:
-    window_rows = model.training_window(_features(spark, root))
+    window_rows = _checkpointed(spark, model.training_window(_features(spark, root)))
     models = model.fit_per_symbol(model.time_split(window_rows))
     return model.score_latest(window_rows, models)
 
