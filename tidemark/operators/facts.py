@@ -110,18 +110,14 @@ def news_daily_counts(raw_news: DataFrame) -> DataFrame:
     """Distinct articles per symbol and UTC publication date.
 
     Reloads and retries repeat an article; it counts once per symbol.  The
-    distinct step is a grouped aggregation keyed by (symbol, date, article),
-    so a hot symbol spreads over many keys.
+    distinct count runs as partial aggregations keyed by (symbol, date,
+    article), so a hot symbol spreads over many keys and its repeats are
+    removed map-side before they are shuffled.
     """
     arts = news_articles(raw_news).select(
         "symbol", F.to_date("published_at").alias("date"), "article"
     )
-    return (
-        arts.groupBy("symbol", "date", "article")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("symbol", "date")
-        .agg(F.count(F.lit(1)).alias("articles_1d"))
-    )
+    return arts.groupBy("symbol", "date").agg(F.count_distinct("article").alias("articles_1d"))
 
 
 def with_rolling_news(daily_counts: DataFrame, news_days: int = 3) -> DataFrame:
