@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemark.llm.batches import plain, text_slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 NO_TOKEN = (1 << 20) - 1
 
 
@@ -219,7 +219,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", i
         encoder = Encoder(shared.value)
         for batch in batches:
             texts = plain(batch.column(batch.schema.get_field_index(text)), pa.string())
-            for start, stop in text_slices(texts, 8 << 20):
+            for start, stop in text_slices(texts):
                 rows = encoder.encode(texts[start:stop].to_pylist())
                 offsets = np.cumsum([0, *map(len, rows)]) // 4
                 flat = pa.array(np.frombuffer(b"".join(rows), np.int32))
