@@ -117,14 +117,14 @@ def test_gate_stops_publication_and_keeps_previous_tables(spark, data_dir, scrat
     root = f"{data_dir}/sf0.001"
     raw = [read_table(spark, root, t) for t in ("raw_prices", "raw_news", "raw_earnings")]
     published = nightly.nightly_transform(*raw, scratch)
-    version = store.current_version(spark, nightly.relation_dir(scratch, "features_daily"))
+    version = store.current_version(spark, scratch, "features_daily")
     # Staged prices repeat every reloaded bar, so the staging checks fail.
     try:
         nightly.nightly_transform(*raw, scratch, gate_layers=(quality.STAGING, quality.MART))
         raise AssertionError("the gate should have stopped the run")
     except quality.QualityGateError:
         pass
-    assert store.current_version(spark, nightly.relation_dir(scratch, "features_daily")) == version
+    assert store.current_version(spark, scratch, "features_daily") == version
     assert nightly.published_features(spark, scratch).count() == published.count()
 
 

@@ -46,6 +46,10 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
     return features.features_daily(*_raw(spark, root))
 
 
+def _training_window(spark: SparkSession, root: str, **options) -> DataFrame:
+    return model.training_window(_features(spark, root), raw_prices=read_table(spark, root, "raw_prices"), **options)
+
+
 def _qc(spark: SparkSession, root: str) -> DataFrame:
     return serving.predictions_with_qc(
         read_table(spark, root, "ml_predictions_daily"), read_table(spark, root, "ml_model_metrics")
@@ -93,24 +97,24 @@ def features_daily(spark: SparkSession, root: str) -> DataFrame:
 # --- model -------------------------------------------------------------------
 
 def training_window(spark: SparkSession, root: str, lookback_days: int = model.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    return model.training_window(_features(spark, root), lookback_days)
+    return _training_window(spark, root, lookback_days=lookback_days)
 
 
 def eligible_symbols(spark: SparkSession, root: str, min_rows: int = model.DEFAULT_MIN_ROWS) -> DataFrame:
-    return model.eligible_symbols(model.training_window(_features(spark, root)), min_rows)
+    return model.eligible_symbols(_training_window(spark, root), min_rows)
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
-    split = model.time_split(model.training_window(_features(spark, root)))
+    split = model.time_split(_training_window(spark, root))
     return split.select("symbol", "date", "row_no", "is_train")
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
-    return model.class_weights(model.time_split(model.training_window(_features(spark, root))))
+    return model.class_weights(model.time_split(_training_window(spark, root)))
 
 
 def fit_per_symbol(spark: SparkSession, root: str) -> DataFrame:
-    return model.fit_per_symbol(model.time_split(model.training_window(_features(spark, root))))
+    return model.fit_per_symbol(model.time_split(_training_window(spark, root)))
 
 
 def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -121,12 +125,12 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def train_per_symbol(spark: SparkSession, root: str) -> DataFrame:
-    split = _checkpointed(spark, model.time_split(model.training_window(_features(spark, root))))
+    split = _checkpointed(spark, model.time_split(_training_window(spark, root)))
     return model.holdout_metrics(split, model.fit_per_symbol(split))
 
 
 def score_latest(spark: SparkSession, root: str) -> DataFrame:
-    window_rows = _checkpointed(spark, model.training_window(_features(spark, root)))
+    window_rows = _checkpointed(spark, _training_window(spark, root))
     models = model.fit_per_symbol(model.time_split(window_rows))
     return model.score_latest(window_rows, models)
 
@@ -158,7 +162,9 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, layers: tuple[str, ...] = (quality.MART,)) -> DataFrame:
-    return quality.quality_report(_relations(spark, root), layers)
+    """The report of the declared checks; raises QualityGateError if any of them fails."""
+    report = quality.quality_report(_relations(spark, root), layers)
+    return spark.createDataFrame(quality.enforce(report), report.schema)
 
 
 # --- serving -----------------------------------------------------------------
@@ -299,6 +305,14 @@ def approx_news_symbols_per_day(spark: SparkSession, root: str) -> DataFrame:
     return approx.news_symbols_per_day(read_table(spark, root, "raw_news"))
 
 
+def feature_staleness(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.feature_staleness(*_facts(spark, root))
+
+
+def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.prediction_drift(read_table(spark, root, "ml_predictions_daily"))
+
+
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.return_quantiles(facts.fct_prices_daily(read_table(spark, root, "raw_prices")))
 

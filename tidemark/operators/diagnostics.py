@@ -209,3 +209,40 @@ def earnings_surprise_reaction(prices_fct: DataFrame, earnings_fct: DataFrame) -
     px = prices_fct.select("symbol", "date", "ret_d1").withColumn("next_ret_d1", nxt)
     surprises = earnings_fct.where(F.col("surprise_pct").isNotNull()).select("symbol", "date", "surprise_pct")
     return surprises.join(px, ["symbol", "date"]).select("symbol", "date", "surprise_pct", "ret_d1", "next_ret_d1")
+
+
+def feature_staleness(prices: DataFrame, news: DataFrame, earnings: DataFrame) -> DataFrame:
+    """Per symbol with bars: days from its last bar, article and report to the
+    latest bar date over all symbols; NULL where it has none by then.  It
+    shows which models would be fed stale inputs."""
+    latest = prices.select(F.max("date")).scalar()
+    out = prices.groupBy("symbol").agg(F.max("date").alias("bar"))
+    for name, fact in (("article", news), ("report", earnings)):
+        last = fact.where(F.col("date") <= latest).groupBy("symbol").agg(F.max("date").alias(name))
+        out = out.join(last, "symbol", "left")
+    days = [F.date_diff(latest, name).alias(f"days_since_{name}") for name in ("bar", "article", "report")]
+    return out.select("symbol", latest.alias("date"), *days)
+
+
+def prediction_drift(preds: DataFrame) -> DataFrame:
+    """Per symbol, mean p_up under the last two model versions and its change.
+
+    Versions are in order of their first insertion, then name.  A rerun of a
+    date replaces the earlier probability; it counts for nothing if it is NULL
+    or NaN.
+    """
+    order = F.struct(F.min("inserted_at").alias("first"), "model_version")
+    versions = preds.where(F.col("model_version").isNotNull()).groupBy("model_version").agg(order.alias("v"))
+    # Two aggregates over one row per version; no list of versions is built.
+    latest = versions.agg(F.max("v").alias("latest"))
+    both = versions.crossJoin(F.broadcast(latest)).agg(  # one row
+        F.max(F.when(F.col("v") < F.col("latest"), F.col("v"))).getField("model_version").alias("previous_version"),
+        F.max("latest").getField("model_version").alias("latest_version"),
+    )
+    current = preds.groupBy("symbol", "date", "model_version").agg(F.max_by("p_up", "inserted_at").alias("p_up"))
+    counted = current.where(F.col("p_up").isNotNull() & ~F.isnan("p_up")).join(F.broadcast(both))
+    sides = {side: F.when(F.col("model_version") == F.col(f"{side}_version"), F.col("p_up")) for side in ("previous", "latest")}
+    means = counted.where(F.coalesce(*sides.values()).isNotNull()).groupBy("symbol", "previous_version", "latest_version").agg(
+        *[F.count(p).alias(f"n_{side}") for side, p in sides.items()], *[F.avg(p).alias(f"{side}_mean") for side, p in sides.items()]
+    )
+    return means.withColumn("drift", F.col("latest_mean") - F.col("previous_mean"))

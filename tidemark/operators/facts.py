@@ -23,21 +23,22 @@ def by_symbol_in_date_order() -> Window:
 def current_bars(raw_prices: DataFrame) -> DataFrame:
     """One current row per (symbol, ts): the latest load wins.
 
-    Rows equal in (symbol, ts, load_ts) are copies, so taking the value
-    struct with the greatest load_ts is deterministic.  NaN becomes NULL and
+    Rows equal in (symbol, ts, load_ts) are copies, so each value of
+    the greatest load_ts belongs to one bar; apart from each other they need
+    no sort before the first reduction.  NaN becomes NULL and
     date is the UTC calendar date of ts.
     """
     latest = (
         raw_prices.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
         .groupBy("symbol", "ts")
-        .agg(F.max_by(F.struct(*PRICE_VALUES, "load_ts"), "load_ts").alias("v"))
+        .agg(*[F.max_by(c, "load_ts").alias(c) for c in PRICE_VALUES], F.max("load_ts").alias("load_ts"))
     )
     return latest.select(
         "symbol",
         "ts",
         utc_date_of_epoch("ts").alias("date"),
-        *[nan_to_null(F.col(f"v.{c}")).alias(c) for c in PRICE_VALUES],
-        F.col("v.load_ts").alias("load_ts"),
+        *[nan_to_null(c).alias(c) for c in PRICE_VALUES],
+        "load_ts",
     )
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import sigmoid
+from tidemark.functions import sigmoid, utc_date_of_epoch
 from tidemark.schemas import FEATURES
 
 DEFAULT_LOOKBACK_DAYS = 730
@@ -28,14 +28,21 @@ DEFAULT_MAX_ITER = 500
 MODEL_SCHEMA = "symbol string, coef array<double>, intercept double, n_train bigint"
 
 
-def training_window(features: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+def training_window(
+    features: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS, raw_prices: DataFrame | None = None
+) -> DataFrame:
     """Feature rows on or after D - lookback_days, D the latest date over all
     symbols, with the six features as doubles and NULL or NaN read as 0.0.
 
     D is an uncorrelated scalar subquery: Spark computes it once and filters
-    the rows with the constant.
+    the rows with the constant.  Given the raw bars that unstored features come
+    from, it is taken from them in one scan.
     """
-    latest = features.select(F.max("date")).scalar()
+    if raw_prices is None:
+        latest = features.select(F.max("date")).scalar()
+    else:
+        bars = raw_prices.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+        latest = bars.select(F.max(utc_date_of_epoch("ts"))).scalar()
     kept = features.where(F.col("date") >= F.date_sub(latest, lookback_days))
     imputed = [
         F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c) for c in FEATURES
@@ -103,8 +110,7 @@ def class_weights(split: DataFrame) -> DataFrame:
     from the training side only."""
     train = split.where("is_train")
     counts = train.groupBy("symbol", "label").agg(F.count(F.lit(1)).alias("n_label"))
-    totals = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_train"))
-    return counts.join(totals, "symbol").select(
+    return counts.withColumn("n_train", F.sum("n_label").over(_symbol_window())).select(
         "symbol",
         F.col("label").cast("int").alias("label"),
         "n_label",
@@ -199,12 +205,13 @@ def score_rows(rows: DataFrame, models: DataFrame, threshold: float = DEFAULT_TH
     ).drop("coef", "intercept")
 
 
-def rank_auc(scored: DataFrame, group: str, score: str, label: str) -> DataFrame:
-    """Per group: P(score of a positive > score of a negative), ties half.
+def rank_auc(scored: DataFrame, group: str, score: str, label: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per group: P(score of a positive > score of a negative), ties half,
+    and the accuracy of calling scores from the threshold on positive.
 
     Rows are first reduced to (group, score) counts, then each distinct score
     adds pos * (negatives below + half the negatives tied).  NULL when the
-    group lacks either label.  Returns (group, n, n_pos, auc).
+    group lacks either label.  Returns (group, n, n_pos, auc, accuracy).
     """
     per_score = scored.groupBy(group, score).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
@@ -216,12 +223,14 @@ def rank_auc(scored: DataFrame, group: str, score: str, label: str) -> DataFrame
         F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("u"),
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
+        F.sum(F.when(F.col(score) >= threshold, F.col("pos")).otherwise(F.col("neg"))).alias("n_right"),
     )
     return agg.select(
         group,
         (F.col("n_pos") + F.col("n_neg")).alias("n"),
         "n_pos",
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("u") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        (F.col("n_right") / (F.col("n_pos") + F.col("n_neg"))).alias("accuracy"),
     )
 
 
@@ -233,18 +242,14 @@ def holdout_metrics(split: DataFrame, models: DataFrame, threshold: float = DEFA
     """
     held = split.where(~F.col("is_train")).select("symbol", *FEATURES, "label")
     scored = score_rows(held, models, threshold)
-    auc = rank_auc(scored, "symbol", "p_up", "label")
-    acc = scored.groupBy("symbol").agg(
-        F.avg(F.when(F.col("pred_label") == F.col("label"), F.lit(1.0)).otherwise(F.lit(0.0))).alias("acc")
-    )
+    rates = rank_auc(scored, "symbol", "p_up", "label", threshold)
     n_rows = split.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_rows"))
     return (
-        n_rows.join(auc.select("symbol", "auc"), "symbol", "left")
-        .join(acc, "symbol", "left")
+        n_rows.join(rates, "symbol", "left")
         .select(
             "symbol",
             "auc",
-            F.when(F.col("auc").isNotNull(), F.col("acc")).alias("accuracy"),
+            F.when(F.col("auc").isNotNull(), F.col("accuracy")).alias("accuracy"),
             "n_rows",
         )
     )

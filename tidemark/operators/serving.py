@@ -26,12 +26,12 @@ MAX_DISTINCT_PERCENT_VALUES = 10_001
 
 def latest_predictions(preds: DataFrame) -> DataFrame:
     """Per symbol, the row with the newest date, then the newest insertion."""
-    row = F.struct("date", "symbol", "p_up", "pred_label", "model_version")
+    row = F.struct("date", "p_up", "pred_label", "model_version")
     order = F.struct("date", "inserted_at")
     return (
         preds.groupBy("symbol")
         .agg(F.max_by(row, order).alias("r"))
-        .select("r.date", "r.symbol", "r.p_up", "r.pred_label", "r.model_version")
+        .select("r.date", "symbol", "r.p_up", "r.pred_label", "r.model_version")
     )
 
 

@@ -26,11 +26,6 @@ def _write_version(df: DataFrame, table_dir: str, version: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _commit(spark: SparkSession, table_dir: str, version: str) -> None:
-    marker = spark.createDataFrame([(version,)], "version string")
-    marker.coalesce(1).write.mode("overwrite").json(f"{table_dir}/commits/{version}")
-
-
 def relation_dir(warehouse: str, relation: str) -> str:
     layer = "staging" if relation in STAGING_RELATIONS else "mart"
     return f"{warehouse}/{layer}/{relation}"
@@ -68,13 +63,13 @@ def nightly_transform(
 
     quality.enforce(quality.quality_report(written, gate_layers))
 
-    for name in STAGING_RELATIONS + MART_RELATIONS:
-        _commit(spark, relation_dir(warehouse, name), version)
+    store.commit_run(spark, warehouse, STAGING_RELATIONS + MART_RELATIONS, version)
     return written["features_daily"]
 
 
 def published_features(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    return store.read_published(spark, relation_dir(warehouse, "features_daily"))
+    version = store.current_version(spark, warehouse, "features_daily")
+    return None if version is None else spark.read.parquet(f"{relation_dir(warehouse, 'features_daily')}/data/{version}")
 
 
 def train_and_predict(
@@ -144,18 +139,18 @@ def incremental_features(
     rows (identical to a full rebuild for those symbols).
     """
     spark = raw_prices.sparkSession
-    touched = touched_symbols(raw_prices, raw_news, raw_earnings, since)
+    table_dir, version = relation_dir(warehouse, "features_daily"), store.new_version()
+    # Written once: a load that lands during the run must not change which symbols are replaced.
+    touched = _write_version(touched_symbols(raw_prices, raw_news, raw_earnings, since), f"{table_dir}/touched", version)
     only = [t.join(touched, "symbol", "left_semi") for t in (raw_prices, raw_news, raw_earnings)]
     fresh = features.features_daily(*only)
 
-    table_dir = relation_dir(warehouse, "features_daily")
-    version = store.new_version()
     fresh_written = _write_version(fresh, f"{table_dir}/delta", version)
-    previous = store.read_published(spark, table_dir)
+    previous = published_features(spark, warehouse)
     if previous is None:
         merged = fresh_written
     else:
         merged = previous.join(touched, "symbol", "left_anti").unionByName(fresh_written)
     _write_version(merged, table_dir, version)
-    _commit(spark, table_dir, version)
+    store.commit_run(spark, warehouse, ["features_daily"], version)
     return fresh_written

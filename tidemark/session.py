@@ -45,15 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish tables write below it, so the folder must
     be reachable from every executor (HDFS, object store, shared mount).
-    Where the session names none, a folder inside the SQL warehouse
-    directory (itself shared storage on a cluster) is set as the checkpoint
-    directory.
+    A local session that names none gets a folder inside the SQL warehouse
+    directory; on a cluster that is an error, as the folder may be local.
     """
     sc = spark.sparkContext
     checkpoint_dir = sc.getCheckpointDir()
     if not checkpoint_dir:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
             configured = f"{warehouse}/_tidemark_work"
         sc.setCheckpointDir(configured)

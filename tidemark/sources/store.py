@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,35 @@ def publish(df: DataFrame, table_dir: str) -> str:
     return version
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest committed version of a published table, or None."""
+def read_if_there(reader: Callable[[], DataFrame]) -> DataFrame | None:
+    """What the reader returns, or None if its path doesn't exist; any other error is raised."""
     try:
-        markers = spark.read.schema("version string").option("recursiveFileLookup", "true").json(f"{table_dir}/commits")
-    except AnalysisException:
+        return reader()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    row = markers.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+
+
+def commit_run(spark: SparkSession, warehouse: str, relations: list[str], version: str) -> None:
+    """Make one version of several relations current at once, by one file."""
+    marker = spark.createDataFrame([(relation, version) for relation in relations], "relation string, version string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{warehouse}/commits/{version}")
+
+
+def current_version(spark: SparkSession, table_dir: str, relation: str | None = None) -> str | None:
+    """The newest committed version of a published table, or None.  With
+    `relation`, table_dir is the folder of a run's shared commits."""
+    markers = read_if_there(
+        lambda: spark.read.schema("relation string, version string")
+        .option("recursiveFileLookup", "true")
+        .json(f"{table_dir}/commits")
+    )
+    if markers is None:
+        return None
+    if relation is not None:
+        markers = markers.where(F.col("relation") == relation)
+    return markers.agg(F.max("version").alias("v")).first()["v"]
 
 
 def read_published(spark: SparkSession, table_dir: str) -> DataFrame | None:

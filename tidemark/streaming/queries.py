@@ -19,15 +19,23 @@ from tidemark.sources.ingest import news_articles_from_responses, price_bars, pr
 from tidemark.streaming.sink import batch_log_writer, fold_latest, fold_latest_group, read_log, write_batch
 
 
+# Columns of the logs that the streams write, besides batch_id.
+NEWS_COUNTS = "symbol string, date date, articles_1d bigint"
+LATEST_PREDICTIONS = "symbol string, date date, p_up double, pred_label int, model_version string"
+ARTICLES = "symbol string, article_id bigint, published_at timestamp_ntz, headline string, first_fetched_at timestamp_ntz"
+BARS = "symbol string, ts bigint, open double, high double, low double, close double, volume double, load_ts timestamp_ntz"
+PRICE_FACT = "symbol string, date date, close double, ret_d1 double, ret_5d double, vol_20d double"
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of table `name` landing in `folder`
-    (files named name.parquet or name-<anything>.parquet)."""
-    reader: DataStreamReader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet files of table `name` in `folder`: name.parquet, which
+    may be a file or a folder of part files, and files name-<anything>.parquet."""
+    reader: DataStreamReader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}{{.parquet,-*.parquet}}")
 
 
 def _start(df: DataFrame, write, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
@@ -58,7 +66,7 @@ def start_news_daily_counts(
 
 
 def read_news_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return fold_latest(read_log(spark, f"{out_dir}/log"), ["symbol", "date"], ["articles_1d"])
+    return fold_latest(read_log(spark, f"{out_dir}/log", NEWS_COUNTS), ["symbol", "date"], ["articles_1d"])
 
 
 # --- latest predictions ----------------------------------------------------------------
@@ -76,7 +84,8 @@ def start_latest_predictions(
 
 
 def read_latest_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    folded = fold_latest(read_log(spark, f"{out_dir}/log"), ["symbol"], ["date", "p_up", "pred_label", "model_version"])
+    log = read_log(spark, f"{out_dir}/log", LATEST_PREDICTIONS)
+    folded = fold_latest(log, ["symbol"], ["date", "p_up", "pred_label", "model_version"])
     return folded.select("date", "symbol", "p_up", "pred_label", "model_version")
 
 
@@ -96,7 +105,7 @@ def start_news_responses(
 
 def read_news_responses(spark: SparkSession, out_dir: str) -> DataFrame:
     return fold_latest(
-        read_log(spark, f"{out_dir}/log"), ["symbol", "article_id"], ["published_at", "headline", "first_fetched_at"]
+        read_log(spark, f"{out_dir}/log", ARTICLES), ["symbol", "article_id"], ["published_at", "headline", "first_fetched_at"]
     )
 
 
@@ -120,7 +129,7 @@ def start_price_responses(
 
 
 def read_price_responses(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_log(spark, f"{out_dir}/bars").drop("batch_id")
+    return read_log(spark, f"{out_dir}/bars", BARS).drop("batch_id")
 
 
 # --- price returns ------------------------------------------------------------------------------
@@ -144,7 +153,7 @@ def start_price_returns(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(F.col("symbol").isNotNull()).select(*bar_cols), f"{out_dir}/bars", batch_id)
-        logged = read_log(batch.sparkSession, f"{out_dir}/bars").where(F.col("batch_id") <= batch_id)
+        logged = read_log(batch.sparkSession, f"{out_dir}/bars", BARS).where(F.col("batch_id") <= batch_id)
         touched = batch.where(F.col("symbol").isNotNull()).select("symbol").distinct()
         fact = fct_prices_daily(logged.join(touched, "symbol", "left_semi")).select(*PRICE_FACT_COLUMNS)
         write_batch(fact, f"{out_dir}/fact", batch_id)
@@ -153,4 +162,4 @@ def start_price_returns(
 
 
 def read_price_returns(spark: SparkSession, out_dir: str) -> DataFrame:
-    return fold_latest_group(read_log(spark, f"{out_dir}/fact"), "symbol").select(*PRICE_FACT_COLUMNS)
+    return fold_latest_group(read_log(spark, f"{out_dir}/fact", PRICE_FACT), "symbol").select(*PRICE_FACT_COLUMNS)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from tidemark.sources.store import read_if_there
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -30,11 +31,11 @@ def batch_log_writer(path: str):
     return write
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_log(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """All batches written to path, or no rows if there is none yet."""
+    schema = f"{columns}, batch_id bigint"
+    log = read_if_there(lambda: spark.read.schema(schema).parquet(path))
+    return spark.createDataFrame([], schema) if log is None else log
 
 
 def fold_latest(log: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
