@@ -168,7 +168,7 @@ class Encoder:
             a.sort()
             fresh = rank_at[a] == rank
             fresh[1:] &= a[1:] != a[:-1]
-            a = a[fresh]
+            candidates = a = a[fresh]
             b = after[a]
             overlaps = np.flatnonzero(b[:-1] == a[1:])
             if len(overlaps):  # the leftmost pair goes first
@@ -188,7 +188,8 @@ class Encoder:
                 piece = np.searchsorted(barriers, a)
                 later = np.append(False, piece[1:] == piece[:-1])
                 if later.any():
-                    push(a[later], merged[later])
+                    rest = np.setdiff1d(candidates, a[~later])
+                    push(rest, np.full(len(rest), rank))
                     now = np.tile(~later, 2)
                     a, b, c, left, new, touching = a[~later], b[~later], c[~later], left[~later], new[now], touching[:0]
                     n = len(a)
