@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,7 +24,7 @@ from tidemark.llm.batches import plain
 DECAY = 0.7
 LONGEST = 24
 NEAR = 0.5
-SHORTEST_STEM = 4
+SHORT, LONG = 4, 10
 CACHED_WORDS = 400_000
 MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in ".!?")
 SENTENCE = re.compile(rb"[.!?]+(?=\s|$)|\n")
@@ -103,37 +103,56 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.offset, -50, 50)))
 
 
-def _stems(word: bytes) -> set[bytes]:
-    return {word[i : i + n] for n in range(SHORTEST_STEM, 11) for i in range(len(word) - n + 1)}
+def _short_stems(word: bytes) -> set[bytes]:
+    return {word[i : i + SHORT] for i in range(len(word) - SHORT + 1)}
 
 
-def _landmarks(rows: list[tuple[list[list[bytes]], int]], most: int) -> list[bytes]:
+def _stems_around(word: bytes, short: set[bytes]) -> set[bytes]:
+    """The stems of a word, up to LONG bytes, that contain one of the short stems."""
+    marks = [i for i in range(len(word) - SHORT + 1) if word[i : i + SHORT] in short]
+    return {
+        word[a:b]
+        for i in marks
+        for a in range(max(i + SHORT - LONG, 0), i + 1)
+        for b in range(i + SHORT, min(a + LONG, len(word)) + 1)
+    }
+
+
+def _landmarks(texts: list[tuple[bytes, int]], most: int) -> list[bytes]:
     """Word stems that toxic texts share and others hardly ever use, each for toxic texts that those before don't cover."""
-    bags = {label: [{w for words in row for w in words if len(w) <= LONGEST} for row, y in rows if y == label] for label in (0, 1)}
-    least = max(3, len(bags[1]) // 200)
-    used = Counter(stem for bag in bags[1] for stem in set().union(*map(_stems, bag)))
-    used = {stem: n for stem, n in used.items() if n >= least}
-    elsewhere = Counter(stem for bag in bags[0] for stem in used.keys() & set().union(*map(_stems, bag)))
-    share = len(bags[1]) / max(len(bags[0]), 1)
-    used = {stem for stem, n in used.items() if n > 20 * share * elsewhere[stem]}
-    texts, places = defaultdict(set), defaultdict(set)
-    for number, (row, _) in enumerate(x for x in rows if x[1]):
-        for words in row:
-            for before, word in zip([b"", *words], words, strict=False):
-                for stem in used & _stems(word) if len(word) <= LONGEST else ():
-                    texts[stem].add(number)
+    toxic, others = [[text for text, y in texts if y == label] for label in (1, 0)]
+    least, share = max(3, len(toxic) // 200), len(toxic) / max(len(others), 1)
+
+    def words(text: bytes) -> set[bytes]:
+        return {w for row in sentences(text) for w in row if len(w) <= LONGEST}
+
+    def telling(stems: Callable[[bytes], set[bytes]], ratio: float) -> set[bytes]:
+        used = Counter(stem for text in toxic for stem in set().union(*map(stems, words(text))))
+        used = {stem: n for stem, n in used.items() if n >= least}
+        elsewhere = Counter(stem for text in others for stem in used.keys() & set().union(*map(stems, words(text))))
+        return {stem for stem, n in used.items() if n > ratio * share * elsewhere[stem]}
+
+    # The short stems are few; longer ones are only looked for around telling ones.
+    short = telling(_short_stems, 3)
+    used = telling(lambda word: _stems_around(word, short), 20)
+    found, places = defaultdict(set), defaultdict(set)
+    for number, text in enumerate(toxic):
+        for row in sentences(text):
+            for before, word in zip([b"", *row], row, strict=False):
+                for stem in used & _stems_around(word, short) if len(word) <= LONGEST else ():
+                    found[stem].add(number)
                     places[stem].add((before, word))
     # Copies of a text use a stem in one place only.
-    left = {stem: found for stem, found in texts.items() if 2 * len(places[stem]) > len(found)}
+    left = {stem: numbers for stem, numbers in found.items() if 2 * len(places[stem]) > len(numbers)}
     chosen: list[bytes] = []
     while left and len(chosen) < most:
         top = max(map(len, left.values()))
-        if top < max(3, len(bags[1]) // 1000):
+        if top < max(3, len(toxic) // 1000):
             break
         best = max((stem for stem in left if len(left[stem]) >= 0.95 * top), key=lambda stem: (len(stem), len(left[stem]), stem))
         chosen.append(best)
         covered = left.pop(best)
-        left = {stem: rest for stem, found in left.items() if (rest := found - covered)}
+        left = {stem: rest for stem, numbers in left.items() if (rest := numbers - covered)}
     return sorted(chosen)
 
 
@@ -143,8 +162,7 @@ def fit_toxicity(sample: DataFrame, landmarks: int = 48) -> Machine:
     Without toxic words to learn from, every text gets the score 0.
     """
     texts = sorted((bytes((row.text or "").encode()), int(row.label)) for row in sample.select("text", "label").collect())
-    rows = [(sentences(text), label) for text, label in texts]
-    words = _landmarks(rows, landmarks)
+    words = _landmarks(texts, landmarks)
     if not words:
         return Machine([b"..."], np.eye(1), np.zeros(1), offset=-50.0)
     machine = Machine(words, np.eye(len(words)), np.zeros(len(words)))
@@ -152,10 +170,13 @@ def fit_toxicity(sample: DataFrame, landmarks: int = 48) -> Machine:
     between = np.array([machine.known[w] for w in words])
     values, axes = np.linalg.eigh((between + between.T) / 2)
     machine.spread = axes / np.sqrt(np.maximum(values, 0.3)) @ axes.T
-    machine.learn_words({w for row, _ in rows for s in row for w in s})
-    parts = [machine.vectors(row) for row, _ in rows]
+    parts = []
+    for i in range(0, len(texts), 200):
+        rows = [sentences(text) for text, _ in texts[i : i + 200]]
+        machine.learn_words({w for row in rows for words in row for w in words})
+        parts += map(machine.vectors, rows)
     x = np.concatenate([np.zeros((1, len(words))), *parts])
-    y = np.concatenate([[-1.0], *[np.full(len(p), 2.0 * label - 1) for p, (_, label) in zip(parts, rows, strict=True)]])
+    y = np.concatenate([[-1.0], *[np.full(len(p), 2.0 * label - 1) for p, (_, label) in zip(parts, texts, strict=True)]])
     cost = np.where(y > 0, 1.0, (y > 0).sum() / max((y < 0).sum(), 1))
     cost[0] = (y > 0).sum()  # stands for all sentences far from the landmarks
     x = np.hstack((x, np.ones((len(x), 1))))
@@ -169,7 +190,8 @@ def fit_toxicity(sample: DataFrame, landmarks: int = 48) -> Machine:
         w = new
     machine.weights, machine.bias = w[:-1], float(w[-1])
 
-    margin, label = machine.margins([t for t, _ in texts]), np.array([label for _, label in texts])
+    margin = np.concatenate([machine.margins([t for t, _ in texts[i : i + 200]]) for i in range(0, len(texts), 200)])
+    label = np.array([label for _, label in texts])
     design, fitted = np.stack((margin, np.ones(len(margin))), 1), np.zeros(2)
     for _ in range(25):  # a chance for each margin, by logistic regression
         chance = 1 / (1 + np.exp(-np.clip(design @ fitted, -30, 30)))
