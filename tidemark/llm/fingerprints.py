@@ -146,7 +146,8 @@ def with_next_text(docs: DataFrame, order: str = "doc_id", text: str = "text") -
     """
     rows = docs.select(F.col(order).alias("at"), F.coalesce(text, F.lit("")).alias("text"))
     blocks = rows.withColumn("block", F.expr(f"at div {NEIGHBOURS}"))
-    known = blocks.where("at is not null")
+    # The joins below need the second condition; stated here, all parts read one shuffle of the texts.
+    known = blocks.where("at is not null and block is not null")
     along = Window.partitionBy("block").orderBy(F.desc("at"), "text")
     placed = known.select(
         "*", F.lead("text").over(along).alias("next_text"), F.lead("at").over(along).alias("next"), F.lag("at").over(along).alias("previous")
