@@ -21,6 +21,7 @@ from tidemark.llm.by_text import join_by_text, text_id
 from tidemark.llm.repeats import twice_seen
 
 EDGES = b" \t\n\x0b\x0c\r"
+PARTS = 32
 
 
 def _keys(text: bytes) -> list[bytes]:
@@ -72,7 +73,10 @@ def drop_common_lines(
     found = found.groupBy("digest", "text_id").agg(F.count("*").alias("n"))  # copies of a text are alike
     common = found.groupBy("digest").agg(F.sum("n").alias("documents"), F.min("text_id").alias("first"))
     common = common.where(F.col("documents") >= min_documents)
-    lost = found.join(common, "digest").groupBy("text_id")
+    # One line may be in a large share of all texts, so its occurrences are dealt to several tasks.
+    found = found.withColumn("part", F.expr(f"pmod(xxhash64(text_id), {PARTS})"))
+    common = common.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint"))))
+    lost = found.join(common, ["digest", "part"]).groupBy("text_id")
     keeps = F.col("first") == F.col("text_id") if keep_first else F.lit(False)
     lost = lost.agg(F.collect_list(F.struct("digest", keeps.alias("kept"))).alias("_lost"))
 
