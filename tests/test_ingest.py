@@ -109,7 +109,7 @@ def test_two_loads_keep_both(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     jobs.ingest_news_responses(spark, root, load_ts=LOAD, warehouse=scratch)
     jobs.ingest_news_responses(spark, root, load_ts=LOAD + dt.timedelta(days=1), warehouse=scratch)
-    table = spark.read.parquet(f"{scratch}/raw_news")
+    table = spark.read.parquet(f"{scratch}/raw_news.parquet")
     assert table.select("load_ts").distinct().count() == 2
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tidemark.functions import ntz_literal
 from tidemark.operators import approx, diagnostics, facts, features, model, quality, serving, staging
 from tidemark.plans import nightly
-from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES
+from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES, TABLES
 from tidemark.session import new_workspace, shared_dir
 from tidemark.sources import ingest, landing, store, upsert
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import clear_logs as clear_model_logs
+from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming import queries as streams
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -337,10 +338,8 @@ def _load(spark: SparkSession, root: str, kind: str, load_ts, warehouse: str | N
         rows, problems, schema = ingest.ingest_earnings_responses(responses, load_ts), ingest.earnings_problems(responses), RAW_EARNINGS
     table = {"price": "raw_prices", "news": "raw_news", "earnings": "raw_earnings"}[kind]
     store.append_rows(problems.withColumn("load_ts", ntz_literal(load_ts)), f"{warehouse}/quarantine")
-    store.append_rows(rows, f"{warehouse}/{table}", schema)
-    return spark.read.schema(schema).parquet(f"{warehouse}/{table}").where(
-        F.col("load_ts") == ntz_literal(load_ts)
-    )
+    store.append_rows(rows, table_path(warehouse, table), schema)
+    return read_table(spark, warehouse, table).where(F.col("load_ts") == ntz_literal(load_ts))
 
 
 def ingest_price_responses(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS, warehouse: str | None = None) -> DataFrame:
@@ -421,11 +420,37 @@ def train_and_predict(
 ) -> DataFrame:
     """Transform (gated by the mart checks), then train and append both logs."""
     warehouse = warehouse or new_workspace(spark, "warehouse")
-    feats = nightly.nightly_transform(*_raw(spark, root), warehouse)
+    return _train_and_log(nightly.nightly_transform(*_raw(spark, root), warehouse), warehouse, run_ts, model_version)
+
+
+def _train_and_log(feats: DataFrame, warehouse: str, run_ts, model_version: str) -> DataFrame:
     run_dir = f"{warehouse}/runs/{store.new_version()}-{model_version}"
-    return nightly.train_and_predict(
-        feats, run_dir, f"{warehouse}/mart/ml_model_metrics", f"{warehouse}/mart/ml_predictions_daily", run_ts, model_version
-    )
+    logs = [table_path(warehouse, name) for name in ("ml_model_metrics", "ml_predictions_daily")]
+    return nightly.train_and_predict(feats, run_dir, *logs, run_ts, model_version)
+
+
+def nightly_run(
+    spark: SparkSession, root: str, run_ts=DEFAULT_LOAD_TS, model_version: str = "v1", clear_logs: bool = False,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """The whole night: load the landed responses, rebuild and check the
+    features, train, log, and return the latest signals with their metrics.
+
+    New rows go to tables of the same names in `warehouse`, which may be
+    `root` itself; any query reads both when given [root, warehouse].  A failed
+    check raises before anything is trained or logged.  With clear_logs, log
+    rows stamped before run_ts no longer count.
+    """
+    warehouse = warehouse or new_workspace(spark, "night")
+    folders = list(dict.fromkeys([root, warehouse]))
+    responses = [read_table(spark, root, f"{kind}_responses") for kind in ("price", "news", "earnings")]
+    store.append_rows(ingest.quarantine(*responses).withColumn("load_ts", ntz_literal(run_ts)), f"{warehouse}/quarantine")
+    for name, rows in ingest.tonights_rows(*responses, run_ts).items():
+        store.append_rows(rows, table_path(warehouse, name), TABLES[name])
+    _train_and_log(nightly.nightly_transform(*_raw(spark, folders), warehouse), warehouse, run_ts, model_version)
+    if clear_logs:
+        clear_model_logs(spark, warehouse, run_ts)
+    return _qc(spark, folders)
 
 
 def incremental_features(spark: SparkSession, root: str, since=DEFAULT_SINCE, warehouse: str | None = None) -> DataFrame:

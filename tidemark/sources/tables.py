@@ -1,20 +1,52 @@
-"""Scans of the stored tables under a root folder (one Parquet dataset each)."""
+"""Scans of the stored tables below one or several folders (one Parquet dataset each)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions import ntz_literal
 from tidemark.schemas import TABLES
+from tidemark.sources.store import append_rows, read_if_there
+
+# The model logs, which can be cleared, and the column that says when a row was written.
+LOG_STAMPS = {"ml_model_metrics": "trained_at", "ml_predictions_daily": "inserted_at"}
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str | Sequence[str], name: str) -> DataFrame:
     """Scan one declared table with its explicit schema.
 
+    With several folders, the table is all rows of that name in them; a folder
+    may lack it.  Rows of a log that clear_logs has emptied are left out.
     Column pruning and filter pushdown reach the Parquet reader because the
     scan is a plain DataFrame that later operators narrow.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    folders = [root] if isinstance(root, str) else list(root)
+
+    def scan(folder: str) -> DataFrame:
+        return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+    parts = [scan(folders[0])] if len(folders) == 1 else [read_if_there(lambda f=f: scan(f)) for f in folders]
+    table = reduce(DataFrame.unionByName, [p for p in parts if p is not None] or [scan(folders[0])])
+    if name in LOG_STAMPS:
+        cleared = [at for folder in folders if (at := _cleared_at(spark, folder)) is not None]
+        if cleared:
+            table = table.where(F.col(LOG_STAMPS[name]) >= ntz_literal(max(cleared)))
+    return table
+
+
+def clear_logs(spark: SparkSession, folder: str, before) -> None:
+    """Leave rows written before the given time out of both model logs from now on; no file is removed."""
+    append_rows(spark.range(1).select(ntz_literal(before).alias("cleared_at")), table_path(folder, "logs_cleared"))
+
+
+def _cleared_at(spark: SparkSession, folder: str):
+    marks = read_if_there(lambda: spark.read.schema("cleared_at timestamp_ntz").parquet(table_path(folder, "logs_cleared")))
+    return None if marks is None else marks.agg(F.max("cleared_at")).first()[0]
