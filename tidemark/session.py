@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 # Settings the pipeline is tuned for.  Adaptive execution coalesces small
 # shuffles and splits skewed join partitions at run time; with
 # requireAllClusterKeysForCoPartition off, a join on (symbol, date) can reuse
-# a partitioning by symbol that a window already produced.
+# a partitioning by symbol that a window already produced.  Streams keep every
+# article seen, so their state lives in RocksDB rather than executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
