@@ -35,6 +35,8 @@ def join_by_text(
             yield pa.RecordBatch.from_arrays([*kept.columns, ids], [*keep, "_text_id"])
 
     schema = T.StructType([*[docs.schema[name] for name in keep], T.StructField("_text_id", T.BinaryType())])
-    found = findings.select(F.col("text_id").alias("_text_id"), F.col("found").alias("_found"))
+    # Spark deals the rows of a frequent text to several tasks only if both sides are shuffled for this join.
+    # Findings grouped by text_id would not be; the substring, which is the whole id, hides that grouping.
+    found = findings.select(F.expr("substring(text_id, 1)").alias("_text_id"), F.col("found").alias("_found"))
     joined = docs.mapInArrow(named, schema).join(found, "_text_id", "left")
     return joined.select(*[f"`{column}`" for column in keep], *([F.col("_text_id").alias(name)] if name else []), "_found")

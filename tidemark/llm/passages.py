@@ -153,7 +153,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_length: int = 400, k
         if keep_first:
             across = across.where(F.struct("text_id", "start") != F.col("first"))
         spans = matched.where("digest is null").unionByName(across.select(*matched.columns))
-    found = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+    found = spans.groupBy("text_id").agg(F.collect_set(F.struct("start", "stop")).alias("found"))  # copies of a text have equal spans
 
     schema = T.StructType([*docs.schema.fields, *[T.StructField(name, kind) for name, kind in added]])
     return join_by_text(docs, text, found).mapInArrow(_cut(text, min_length), schema)
