@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tidemark.llm import byte_bpe, fingerprints, licenses, line_dedup, nearest, packing, passages, quality, similarity, toxicity
+from tidemark.llm.by_text import join_by_text
 from tidemark.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, source string, n_words string, kept int"
@@ -223,3 +224,38 @@ def test_empty_tables(spark):
         licenses.scan_licenses(empty), fingerprints.with_next_text(empty), toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty.selectExpr("text", "1 AS label"))),
     ):
         assert found.count() == 0
+
+
+def test_large_groups_of_near_copies_are_reduced_before_the_shuffle(spark):
+    rnd = random.Random(11)
+    base = _words(rnd, 400).split()
+    # Made-up copies with one changed word each, and texts of their own between them.
+    texts = [" ".join([*base[:i], f"new{i}", *base[i + 1 :]]) for i in range(300)] + [_words(rnd, 40) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(2)
+    found = similarity.near_duplicates(docs).collect()
+    classes = Counter(r.class_id for r in found)
+    assert sorted(classes.values()) == [1] * 100 + [300]
+    assert all(r.n_links == (299 if r.doc_id < 300 else 0) for r in found)
+
+
+def test_rows_of_a_frequent_text_can_be_dealt_to_several_tasks(spark):
+    hot = F.col("id") % 3 > 0
+    docs = spark.range(20_000).select("id", F.when(hot, "copy").otherwise(F.col("id").cast("string")).alias("text"), F.sha2(F.col("id").cast("string"), 512))
+    ids = spark.range(100).select(F.expr("unhex(md5(string(id)))").alias("text_id"), "id")
+    findings = ids.groupBy("text_id").agg(F.max("id").alias("found"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = join_by_text(docs.repartition(8), "text", findings)
+        assert len(joined.collect()) == 20_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -2,8 +2,8 @@
 
 Equal word sequences form one set.  In every run the sets are split by shared n-grams: by
 the least one under a random order, then those parts by the least under another, and so on.
-Only parts seen twice are kept; large ones are split further within their task, small ones
-are compared by brute force.  As a pair of the wanted similarity may be split apart, runs
+Only parts seen twice are kept; large ones are split further within their task, and reduced
+before the shuffle to sets that others hang on; small ones are compared by brute force.  As a pair of the wanted similarity may be split apart, runs
 are repeated until the target recall.  Sets that hang together in this way are compared
 exactly, in blocks, which gives every set's number of links and the final classes.
 """
@@ -128,12 +128,11 @@ def near_duplicates(
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = paths_of(batch)[1]
+            signatures, found = paths_of(batch)
             row, run = np.nonzero(shared.value(found.ravel()).reshape(found.shape))
-            columns = [pa.array(found[row, run].view(np.int64)), *[c.take(pa.array(row)) for c in batch.columns]]
-            yield pa.RecordBatch.from_arrays(columns, ["path", "key", "signature"])
+            yield _reduce_large_parts(batch, found[row, run], row, signatures, similarity - 0.2)
 
-    parted = sets.mapInArrow(parts, "path bigint, key binary, signature binary").repartition("path")
+    parted = sets.mapInArrow(parts, "path bigint, key binary, signature binary, leader binary").repartition("path")
     near = connected_components(parted.mapInArrow(_compare_parts(similarity - 0.2), "a binary, b binary"))
     near = stored(near)
 
@@ -152,7 +151,9 @@ def near_duplicates(
                 grams = [np.unique(x).tobytes() for x in ngrams(list(part.values()), n)]
                 yield pa.RecordBatch.from_arrays([pa.array(list(part), pa.binary()), pa.array(grams, pa.binary())], ["node", "grams"])
 
-    blocks = near.join(near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "component")
+    # Joined by an aggregate, not the grouping column: only then can Spark deal a large component to several tasks.
+    sizes = near.groupBy("component").agg(F.min("component").alias("of"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = near.join(sizes.select(F.col("of").alias("component"), "blocks"), "component")
     blocks = blocks.withColumn("own", F.expr("int(pmod(xxhash64(node), blocks))"))
     blocks = blocks.withColumn("other", F.explode(F.expr("sequence(0, int(blocks) - 1)")))
     blocks = blocks.select("node", "component", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
@@ -183,49 +184,77 @@ def _as_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.array(keys))], ["keys"])
 
 
-def _compare_parts(least: float):
-    """Links between the sets of each part whose signatures agree in at least the share `least`.
-
-    Of what earlier batches held, one set of each group found in a part is kept for comparison.
-    """
+def _leads(signatures: np.ndarray, least: float) -> np.ndarray:
+    """For each set of a part the first one that it hangs together with; linked signatures agree in at least the share `least`."""
+    lead = np.arange(len(signatures))
 
-    def split(signatures: np.ndarray, rows: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Small groups of rows, and for each row the least one that it is linked to."""
+    def split(rows: np.ndarray, step: int) -> Iterator[np.ndarray]:
         if len(rows) > SMALL and step < ORDERS:
             values = signatures[rows, (step * 29 + 41) % ORDERS]
             order = np.argsort(values, kind="stable")
-            groups = np.split(rows[order], np.flatnonzero(np.diff(values[order])) + 1)
-            for group in groups if len(groups) > 1 else ():
-                yield from split(signatures, group, step + 1)
-            if len(groups) > 1:
-                return
-            yield from split(signatures, rows, step + 1)
+            for group in np.split(rows[order], np.flatnonzero(np.diff(values[order])) + 1):
+                yield from split(group, step + 1)
             return
         for i in range(0, len(rows), SMALL):  # sets that no order tells apart are nearly equal
-            group = np.union1d(rows[:1], rows[i : i + SMALL])
-            if len(group) > 1:
-                agree = (signatures[group][:, None] == signatures[group][None]).mean(2) >= least
-                yield group, group[_labels(agree)]
+            yield np.union1d(rows[:1], rows[i : i + SMALL])
+
+    for group in split(lead.copy(), 0):
+        if len(group) > 1:
+            agree = (signatures[group][:, None] == signatures[group][None]).mean(2) >= least
+            lead[group] = np.minimum(lead[group], group[_labels(agree)])
+    return lead
+
+
+def _reduce_large_parts(batch: pa.RecordBatch, path: np.ndarray, row: np.ndarray, signatures: np.ndarray, least: float) -> pa.RecordBatch:
+    """The members of each part; of a large one only those that lead others, and a link to its leader for each of the rest.
+
+    Links take a path of their own, so that they are spread over all tasks.
+    """
+    part, counts = np.unique(path, return_inverse=True, return_counts=True)[1:]
+    lead = np.arange(len(path))
+    by_part = np.argsort(part, kind="stable")
+    ends = np.cumsum(counts)
+    for i in np.flatnonzero(counts > SMALL).tolist():
+        members = by_part[ends[i] - counts[i] : ends[i]]
+        lead[members] = members[_leads(signatures[row[members]], least)]
+    led = lead != np.arange(len(path))
+    path = np.where(led, mix(path + row.astype(np.uint64)), path)
+    keys, texts = batch.column(0), pa.array(row)
+    columns = [
+        pa.array(path.view(np.int64)),
+        keys.take(texts),
+        batch.column(1).take(pa.array(row, mask=led)),
+        keys.take(pa.array(row[lead], mask=~led)),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["path", "key", "signature", "leader"])
+
+
+def _compare_parts(least: float):
+    """Links between the sets of each part whose signatures agree in at least the share `least`.
+
+    Of what earlier batches held, a small part is kept whole for comparison, and of a large one the leaders.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, dict[bytes, bytes]] = {}
         for batch in batches:
             parts: dict[int, dict[bytes, bytes]] = {}
-            for path, key, signature in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                parts.setdefault(path, {})[key] = signature
             links = []
+            for path, key, signature, leader in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if leader is None:
+                    parts.setdefault(path, {})[key] = signature
+                else:
+                    links.append((key, leader))
             for path, members in parts.items():
                 members = {**kept.get(path, {}), **members}
                 kept[path] = members
                 if len(members) < 2:
                     continue
                 keys = list(members)
-                signatures = np.frombuffer(b"".join(members.values()), np.uint32).reshape(len(keys), ORDERS)
-                lead = np.arange(len(keys))
-                for group, labels in split(signatures, lead.copy(), 0):
-                    lead[group] = np.minimum(lead[group], labels)
-                    links += [(keys[i], keys[j]) for i, j in zip(group.tolist(), labels.tolist(), strict=True) if i != j]
-                kept[path] = {keys[i]: members[keys[i]] for i in np.unique(lead).tolist()}
+                lead = _leads(np.frombuffer(b"".join(members.values()), np.uint32).reshape(len(keys), ORDERS), least).tolist()
+                links += [(keys[i], keys[j]) for i, j in enumerate(lead) if i != j]
+                if len(keys) > SMALL:
+                    kept[path] = {keys[i]: members[keys[i]] for i in sorted(set(lead))}
             columns = zip(*links, strict=True) if links else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["a", "b"])
 
