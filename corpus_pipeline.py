@@ -42,9 +42,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 400 bytes that occur again; bytes of characters cut in two go too."""
-    cut = passages.remove_repeats(docs, min_length=400)
-    return _as_before(docs, cut.withColumn("text", F.expr("replace(make_valid_utf8(cast(kept AS string)), '�', '')")))
+    """Documents without passages of more than 50 words that occur again."""
+    cut = passages.remove_repeats(docs, min_length=51, words=True)
+    return _as_before(docs, cut.withColumn("text", F.expr("cast(kept AS string)")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -100,6 +100,21 @@ def test_one_place_of_a_passage_can_stay(spark):
     assert sum(passage in text for text in kept) == 1
 
 
+def test_passages_counted_in_words(spark):
+    rnd = random.Random(6)
+    # Made-up passages of short words, far below 400 bytes; copies differ in case and line breaks.
+    long, short = (" ".join(rnd.choice("abcdefghij") + rnd.choice("klmnop") for _ in range(n)) for n in (51, 50))
+    chinese = "".join(chr(rnd.randrange(0x4E00, 0x9000)) for _ in range(60))
+    texts = [f"{_words(rnd, 40)}. {p} ({_words(rnd, 40)}é)" for p in (long, long.upper().replace(" ", "\n"), short, short, chinese, chinese)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string").repartition(3)
+    found = passages.remove_repeats(docs, min_length=51, keep_first=True, words=True).orderBy("doc_id").collect()
+    kept = [bytes(r.kept).decode() for r in found]
+    assert sorted(r.n_removed for r in found[:2]) == [0, len(long)]
+    assert kept[2:4] == texts[2:4]
+    assert sorted(r.n_removed for r in found[4:]) == [0, len(chinese.encode())]
+    assert all(k == t or k == t[: t.index(". ") + 2] + t[t.index(" (") :] for k, t in zip(kept, texts, strict=True))
+
+
 def test_near_duplicates_lose_no_link(docs, rows):
     def grams(text):
         words = licenses.words_of((text or "").encode())

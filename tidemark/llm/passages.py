@@ -6,7 +6,8 @@ equal strings share a file, and neighbouring ones mostly do too: a document fall
 of neighbouring strings with one value.  Two Bloom filters drop the runs whose value occurs
 once.  Within a task the suffixes of the remaining runs are put in order; suffixes with an
 equal prefix of `min_length` bytes then adjoin, so the previous and next positions of such a
-run tell whether the longest earlier or later factor reaches `min_length`.
+run tell whether the longest earlier or later factor reaches `min_length`.  Lengths are
+counted in bytes or in words; for words, a digest of each takes the place of a byte.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.batches import mix, packed, plain, text_slices, within
 from tidemark.llm.by_text import join_by_text, text_id
+from tidemark.llm.licenses import WORD_BYTES
 from tidemark.llm.repeats import twice_seen
 from tidemark.llm.storage import stored
 
@@ -31,11 +33,49 @@ SHARE_RUNS = 50_000
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 # Odd multipliers, one for each doubling of the length that a digest covers.
 FACTORS = mix(np.arange(301, 311, dtype=np.uint64)) | np.uint64(3)
+# Characters of longer runs without a gap count as words, as many scripts set no spaces.
+LONGEST_WORD = 60
+LETTERS = np.frombuffer(WORD_BYTES, np.uint8)
+WORD_FACTORS = np.cumprod(np.full(64, FACTORS[0]))
+
+
+def _word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and stops; every Chinese or Japanese character is a word."""
+    inside = LETTERS[data] != 32
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    rows = offsets[:-1][offsets[:-1] < len(data)]
+    begins[rows] = inside[rows]
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    begins[alone] = True
+    after = alone[alone + 3 < len(data)] + 3
+    begins[after] = inside[after]
+
+    def places() -> tuple[np.ndarray, np.ndarray]:
+        return np.flatnonzero(begins), np.flatnonzero(inside & np.append(~inside[1:] | begins[1:], True)[: len(data)]) + 1
+
+    starts, stops = places()
+    long = np.flatnonzero(stops - starts > LONGEST_WORD)
+    for a, b in zip(starts[long].tolist(), stops[long].tolist(), strict=True):
+        begins[a + 1 : b] = data[a + 1 : b] & 0xC0 != 0x80
+    return places() if len(long) else (starts, stops)
+
+
+def _units(data: np.ndarray, offsets: np.ndarray, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes, or a digest of each word, and the offsets of the rows in them."""
+    if not words:
+        return data, offsets
+    starts, stops = _word_places(data, offsets)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    letters, sizes = LETTERS[data], stops - starts
+    codes = BYTE_CODES[letters[letters != 32]] * WORD_FACTORS[within(sizes) % len(WORD_FACTORS)]
+    return mix(np.add.reduceat(codes, np.cumsum(sizes) - sizes)), np.searchsorted(starts, offsets)
 
 
 def _digests(data: np.ndarray, length: int) -> np.ndarray:
-    """A digest of the `length` bytes from every position on."""
-    found, covered, level = BYTE_CODES[data], 1, 0
+    """A digest of the `length` bytes or words from every position on."""
+    found, covered, level = BYTE_CODES[data] if data.dtype == np.uint8 else data, 1, 0
     while covered < length:
         step = min(covered, length - covered)
         found = found[:-step] * FACTORS[level] + found[step:]
@@ -54,13 +94,13 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with one value: value, first start, count, and whether it may repeat within."""
-    out = []
+    out, gram = [], max(min(GRAM, length // 6), 1)
     for begin in range(0, len(data) - length + 1, CHUNK):
         part = data[begin : begin + CHUNK + length - 1]
-        grams = mix(_digests(part, GRAM)) & ~PLACE
+        grams = mix(_digests(part, gram)) & ~PLACE
         place = np.arange(len(grams), dtype=np.uint64)
-        left = _least(grams | place, length - GRAM + 1)
-        right = _least(grams | (PLACE - place), length - GRAM + 1)
+        left = _least(grams | place, length - gram + 1)
+        right = _least(grams | (PLACE - place), length - gram + 1)
         value = left & ~PLACE
         whole = np.ones(len(value) + 1, bool)
         whole[-1] = False
@@ -75,14 +115,17 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     return tuple(map(np.concatenate, zip(empty, *out, strict=True)))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", min_length: int = 400, keep_first: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, text: str = "text", min_length: int = 400, keep_first: bool = False, words: bool = False
+) -> DataFrame:
     """`docs` without the bytes covered by a string of `min_length` bytes that also starts elsewhere.
 
     Strings are taken from the texts as given, as UTF-8, within one text; overlapping ones count.
     `kept` holds the remaining bytes (a cut may fall within a character), `n_bytes`, `n_removed`
     and `n_spans` the bytes before, those removed and the runs that they form.  With `keep_first`
-    one place stays, that in the text with the least digest.  Rows with equal texts are treated
-    alike; a null text is empty.
+    one place stays, that in the text with the least digest.  Rows with equal
+    texts are treated alike; a null text is empty.  With `words`, `min_length` counts words, which
+    are equal whatever their case and the marks and spaces between them; cuts fall between words.
     """
     added = [("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType())]
     docs = docs.drop(*[name for name, _ in added])
@@ -93,7 +136,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_length: int = 400, k
         for batch in batches:
             rows, found = plain(batch.column(0), pa.binary()), []
             for start, stop in text_slices(rows, CHUNK):
-                value, _, _, several = _runs(*packed(rows[start:stop]), min_length)
+                value, _, _, several = _runs(*_units(*packed(rows[start:stop]), words), min_length)
                 found += [value, value[several]]
             flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), pa.array(flat))], ["values"])
@@ -113,7 +156,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_length: int = 400, k
             for first, last in text_slices(rows, CHUNK):
                 part = rows[first:last]
                 ids = [text_id(row.as_buffer()) for row in part]
-                data, offsets = packed(part)
+                data, offsets = _units(*packed(part), words)
                 value, start, count, _ = _runs(data, offsets, min_length)
                 doc = np.searchsorted(offsets, start, "right") - 1
                 again = np.zeros(len(ids), bool)  # this task has sent an equal text already
@@ -126,8 +169,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_length: int = 400, k
                 share = np.zeros(len(value), np.int32)
                 for i in np.flatnonzero(np.isin(value, large)).tolist():
                     share[i] = 1 + (int.from_bytes(ids[doc[i]][:4], "little") + int(start[i])) % shares.value[int(value[i])]
-                raw = data.tobytes()
-                pieces = [raw[a : a + n + min_length - 1] for a, n in zip(start.tolist(), count.tolist(), strict=True)]
+                raw, size = data.tobytes(), data.itemsize
+                pieces = [raw[a * size : (a + n + min_length - 1) * size] for a, n in zip(start.tolist(), count.tolist(), strict=True)]
                 whole = np.diff(offsets)[copies] - min_length + 1
                 doc, nothing = np.concatenate((doc, copies)), np.zeros(len(copies), np.int64)
                 columns = [
@@ -142,7 +185,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_length: int = 400, k
 
     runs = texts.mapInArrow(suspects, "value bigint, share int, text_id binary, start bigint, n bigint, piece binary")
     matched = runs.repartition("value", "share").mapInArrow(
-        _matches(min_length, keep_first), "text_id binary, start bigint, stop bigint, digest bigint"
+        _matches(min_length, keep_first, np.uint64 if words else np.uint8), "text_id binary, start bigint, stop bigint, digest bigint"
     )
     spans = matched
     if shares.value:  # strings of the largest files also meet across their shares
@@ -156,17 +199,17 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_length: int = 400, k
     found = spans.groupBy("text_id").agg(F.collect_set(F.struct("start", "stop")).alias("found"))  # copies of a text have equal spans
 
     schema = T.StructType([*docs.schema.fields, *[T.StructField(name, kind) for name, kind in added]])
-    return join_by_text(docs, text, found).mapInArrow(_cut(text, min_length), schema)
+    return join_by_text(docs, text, found).mapInArrow(_cut(text, min_length, words), schema)
 
 
-def _matches(length: int, keep_first: bool):
+def _matches(length: int, keep_first: bool, kind: type):
     """Spans of string starts that have a partner; in shares also the first of each string, with its digest."""
 
     def block(rows: list[dict]) -> Iterator[tuple]:
         rows.sort(key=lambda r: (r["text_id"], r["start"]))
         counts = np.array([r["n"] for r in rows])
         sizes = counts + length - 1
-        digests = _digests(np.frombuffer(b"".join([r["piece"] for r in rows]), np.uint8), length)
+        digests = _digests(np.frombuffer(b"".join([r["piece"] for r in rows]), kind), length)
         row, place = np.repeat(np.arange(len(rows)), counts), within(counts)
         digests = digests[(np.cumsum(sizes) - sizes)[row] + place]
         order = np.argsort(digests, kind="stable")  # suffix order as far as `length` bytes, then position
@@ -175,10 +218,10 @@ def _matches(length: int, keep_first: bool):
         previous, following = np.append(False, same), np.append(same, False)
         gone = np.zeros(len(order), bool)
         firsts = order[~previous]
+        start = np.array([r["start"] for r in rows])[row] + place
         if keep_first:
             first = firsts[np.cumsum(~previous) - 1]
             names = np.unique([r["text_id"].hex() for r in rows], return_inverse=True)[1][row]
-            start = np.array([r["start"] for r in rows])[row] + place
             gone[order] = previous & ((names[order] != names[first]) | (start[order] != start[first]))
         else:
             gone[order] = previous | following
@@ -187,7 +230,7 @@ def _matches(length: int, keep_first: bool):
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             if gone[a]:
                 r = rows[row[a]]
-                yield r["text_id"], r["start"] + int(place[a]), r["start"] + int(place[a]) + b - a, None
+                yield r["text_id"], int(start[a]), int(start[a]) + b - a, None
         for i in firsts[np.array([r["share"] > 0 for r in rows])[row[firsts]]].tolist():
             r = rows[row[i]]
             yield r["text_id"], r["start"] + int(place[i]), r["start"] + int(place[i]) + 1, int(digests[i].view(np.int64))
@@ -212,17 +255,19 @@ def _matches(length: int, keep_first: bool):
     return run
 
 
-def _cut(text: str, length: int):
+def _cut(text: str, length: int, words: bool):
     def cut(row: bytes, found: list[dict] | None) -> tuple[bytes, int, int, int]:
-        left, end, spans = [], 0, 0
+        spans: list[tuple[int, int]] = []
         for start, stop in sorted((x["start"], x["stop"] + length - 1) for x in found or ()):
-            if start > end or not spans:
-                left.append(row[end:start])
-                spans += 1
-            end = max(end, stop)
-        left.append(row[end:])
-        kept = b"".join(left)
-        return kept, len(row), len(row) - len(kept), spans
+            if spans and start <= spans[-1][1]:
+                start, stop = spans[-1][0], max(spans.pop()[1], stop)
+            spans.append((start, stop))
+        if words and spans:
+            starts, stops = _word_places(np.frombuffer(row, np.uint8), np.array([0, len(row)]))
+            spans = [(int(starts[a]), int(stops[b - 1])) for a, b in spans]
+        edges = [0, *(edge for span in spans for edge in span), len(row)]
+        kept = b"".join(row[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+        return kept, len(row), len(row) - len(kept), len(spans)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
