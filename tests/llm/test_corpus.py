@@ -209,6 +209,15 @@ def test_nearest_vectors(spark):
     assert nearest.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_queries_in_small_tight_groups_get_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 8)
+    rnd = np.random.default_rng(2)
+    x = np.repeat(rnd.normal(size=(60, 16)), 10, axis=0) + 1e-4 * rnd.normal(size=(600, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = Counter(r.query_id for r in nearest.nearest_vectors(vectors, vectors.where("vec_id % 10 = 0"), 20).collect())
+    assert found == dict.fromkeys(range(0, 600, 10), 20)
+
+
 def test_classifiers_on_held_out_texts(spark):
     rnd = random.Random(9)
 

@@ -3,8 +3,7 @@
 Centroids fitted to a bounded sample are linked into a graph that fits into memory.  Every
 vector is filed under its nearest centroid and, near a boundary, under others that are hardly
 farther.  Lists that grow beyond a limit are split, so no task holds an unbounded one.  A query
-walks the graph to the nearest centroids and reads the lists whose distance is within a
-ratio of the least.  Equal vectors are filed once.
+reads the nearest lists that hold enough vectors and others that are hardly farther.  Equal vectors are filed once.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +92,22 @@ class CentroidGraph:
         row, place = np.nonzero(distance <= ratio * distance[:, :1] + 1e-9)
         return row, beam[row, place]
 
+    def nearest_lists(self, x: np.ndarray, held: np.ndarray, ratio: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each lifted query the lists to read: row and centroid.
+
+        They are the nearest lists that together hold `least` vectors, and more within `ratio` of the
+        farthest of these; `held` is the number in each list.  The very nearest is no measure: a
+        query may coincide with the centroid of a small list.
+        """
+        close = self._closeness(x, self.centres)
+        order = np.argsort(-close, axis=1)
+        distance = np.sqrt(np.maximum((x**2).sum(1)[:, None] - 2 * np.take_along_axis(close, order, 1), 0))
+        needed = np.cumsum(held[order], axis=1) - held[order] < least
+        near = distance <= ratio * np.take_along_axis(distance, needed.sum(1)[:, None] - 1, 1) + 1e-9
+        near[:, PROBES :] = False
+        row, place = np.nonzero(near | needed)
+        return row, order[row, place]
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """`vec_id`, `embedding` of vectors that aren't null or zero and hold only finite numbers, without repeated rows."""
@@ -121,27 +137,33 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         return spark.createDataFrame([], result)
     graph = spark.sparkContext.broadcast(CentroidGraph(_matrix(sample["embedding"].combine_chunks()), lists, longest))
 
-    def place(most: int, ratio: float, is_query: bool):
+    def place(held: Broadcast | None = None):
+        """Lists to file vectors in or, given how many each list holds, to read for queries."""
+        step = min(512, (1 << 21) // lists)
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for i in range(0, len(batch), 512):
-                    part = batch.slice(i, 512)
+                for i in range(0, len(batch), step):
+                    part = batch.slice(i, step)
                     x = _matrix(part["embedding"])
-                    if is_query:  # its direction alone decides what is nearest
+                    if held:  # a query's direction alone decides what is nearest
                         x = np.hstack((x / np.sqrt((x**2).sum(1))[:, None] * graph.value.longest, np.zeros((len(x), 1))))
+                        # A vector is in at most COPIES lists, so these hold twice as many different ones as needed.
+                        row, centre = graph.value.nearest_lists(x, held.value, PROBE_RATIO, COPIES * 2 * (k + 1))
                     else:
-                        x = graph.value.lifted(x)
-                    row, centre = graph.value.search(x, most, ratio)
+                        row, centre = graph.value.search(graph.value.lifted(x), COPIES, COPY_RATIO)
                     yield pa.RecordBatch.from_arrays([pa.array(centre, pa.int32()), *part.take(pa.array(row)).columns], ["list", *part.schema.names])
 
         return run
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    postings = stored(filed.mapInArrow(place(COPIES, COPY_RATIO, False), f"list int, embedding {kind}, ids array<bigint>"))
-    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / SPLIT_ABOVE).cast("int").alias("parts"))
-    sizes = F.broadcast(sizes)  # one row for each of at most MOST_LISTS centroids
+    postings = stored(filed.mapInArrow(place(), f"list int, embedding {kind}, ids array<bigint>"))
+    counts = postings.groupBy("list").count().collect()  # one row for each of at most MOST_LISTS centroids
+    held = np.zeros(len(graph.value.centres), np.int64)
+    held[[r.list for r in counts]] = [r["count"] for r in counts]
+    sizes = F.broadcast(spark.createDataFrame([(r.list, -(-r["count"] // SPLIT_ABOVE)) for r in counts], "list int, parts int"))
     postings = postings.join(sizes, "list").withColumn("part", F.expr("int(pmod(xxhash64(ids[0]), parts))")).drop("parts")
-    asked = queries.mapInArrow(place(PROBES, PROBE_RATIO, True), f"list int, vec_id bigint, embedding {kind}")
+    asked = queries.mapInArrow(place(spark.sparkContext.broadcast(held)), f"list int, vec_id bigint, embedding {kind}")
     asked = asked.join(sizes, "list").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts")
 
     def compare(held: pa.Table, asked: pa.Table) -> pa.Table:
