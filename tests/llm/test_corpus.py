@@ -218,6 +218,16 @@ def test_queries_in_small_tight_groups_get_all_neighbours(spark, monkeypatch):
     assert found == dict.fromkeys(range(0, 600, 10), 20)
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 4)
+    x = np.random.default_rng(3).normal(size=(8000, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = nearest.nearest_vectors(vectors, vectors.where("vec_id % 80 = 0"), 20).collect()
+    best = {i: set(np.argsort(-(x @ x[i]))[1:21].tolist()) for i in range(0, 8000, 80)}
+    assert sum(r.vec_id in best[r.query_id] for r in found) / 2000 >= 0.95
+
+
 def test_classifiers_on_held_out_texts(spark):
     rnd = random.Random(9)
 
