@@ -42,8 +42,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of more than 50 words that occur again."""
-    cut = passages.remove_repeats(docs, min_length=51, words=True)
+    """Documents in which every passage of more than 50 words stays in one place only."""
+    cut = passages.remove_repeats(docs, min_length=51, keep_first=True, words=True)
     return _as_before(docs, cut.withColumn("text", F.expr("cast(kept AS string)")))
 
 

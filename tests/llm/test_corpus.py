@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import byte_bpe, fingerprints, licenses, line_dedup, nearest, packing, passages, quality, similarity, toxicity
 from tidemark.llm.by_text import join_by_text
 from tidemark.llm.components import connected_components
@@ -115,6 +116,21 @@ def test_passages_counted_in_words(spark):
     assert all(k == t or k == t[: t.index(". ") + 2] + t[t.index(" (") :] for k, t in zip(kept, texts, strict=True))
 
 
+@pytest.mark.parametrize("share", [passages.SHARE_RUNS, 3])
+def test_the_place_that_stays_is_whole_where_copies_overlap(spark, share, monkeypatch):
+    monkeypatch.setattr(passages, "SHARE_RUNS", share)
+    docs = spark.createDataFrame([("ha ho " * 400,)], "text string")
+    assert [bytes(r.kept).decode() for r in passages.remove_repeats(docs, keep_first=True).collect()] == [("ha ho " * 400)[:400]]
+
+
+def test_the_corpus_keeps_one_copy_of_a_shared_passage(spark):
+    rnd = random.Random(8)
+    passage = " ".join(rnd.choice("abcdefghij") + rnd.choice("klmnop") for _ in range(55))
+    rows = [(i, f"{_words(rnd, 30)} {passage} {_words(rnd, 30)}") for i in range(3)]
+    kept = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sum(passage in r.text for r in kept) == 1
+
+
 def test_near_duplicates_lose_no_link(docs, rows):
     def grams(text):
         words = licenses.words_of((text or "").encode())

@@ -123,7 +123,7 @@ def remove_repeats(
     Strings are taken from the texts as given, as UTF-8, within one text; overlapping ones count.
     `kept` holds the remaining bytes (a cut may fall within a character), `n_bytes`, `n_removed`
     and `n_spans` the bytes before, those removed and the runs that they form.  With `keep_first`
-    one place stays, that in the text with the least digest.  Rows with equal
+    one place stays, that in the text with the least digest, and there the first.  Rows with equal
     texts are treated alike; a null text is empty.  With `words`, `min_length` counts words, which
     are equal whatever their case and the marks and spaces between them; cuts fall between words.
     """
@@ -195,6 +195,8 @@ def remove_repeats(
         across = across.join(again.where("n > 1"), "digest")
         if keep_first:
             across = across.where(F.struct("text_id", "start") != F.col("first"))
+            near = (F.col("text_id") == F.col("first.text_id")) & (F.col("start") < F.col("first.start") + min_length)
+            across = across.withColumn("start", F.when(near, F.col("first.start") + min_length).otherwise(F.col("start")))
         spans = matched.where("digest is null").unionByName(across.select(*matched.columns))
     found = spans.groupBy("text_id").agg(F.collect_set(F.struct("start", "stop")).alias("found"))  # copies of a text have equal spans
 
@@ -203,7 +205,11 @@ def remove_repeats(
 
 
 def _matches(length: int, keep_first: bool, kind: type):
-    """Spans of string starts that have a partner; in shares also the first of each string, with its digest."""
+    """Spans of string starts that have a partner; in shares also the first of each string, with its digest.
+
+    A span from `start` to `stop` stands for the text up to the end of the string that starts last.  Where
+    a string overlaps the place of it that stays, `start` is the end of that place.
+    """
 
     def block(rows: list[dict]) -> Iterator[tuple]:
         rows.sort(key=lambda r: (r["text_id"], r["start"]))
@@ -219,10 +225,13 @@ def _matches(length: int, keep_first: bool, kind: type):
         gone = np.zeros(len(order), bool)
         firsts = order[~previous]
         start = np.array([r["start"] for r in rows])[row] + place
+        cut = start.copy()  # where the removed text begins
         if keep_first:
             first = firsts[np.cumsum(~previous) - 1]
             names = np.unique([r["text_id"].hex() for r in rows], return_inverse=True)[1][row]
             gone[order] = previous & ((names[order] != names[first]) | (start[order] != start[first]))
+            near = (names[order] == names[first]) & (start[order] < start[first] + length)
+            cut[order] = np.where(near, start[first] + length, start[order])
         else:
             gone[order] = previous | following
         edge = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])).astype(np.int8)) != 0)
@@ -230,7 +239,7 @@ def _matches(length: int, keep_first: bool, kind: type):
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             if gone[a]:
                 r = rows[row[a]]
-                yield r["text_id"], int(start[a]), int(start[a]) + b - a, None
+                yield r["text_id"], int(cut[a:b].min()), int(start[a]) + b - a, None
         for i in firsts[np.array([r["share"] > 0 for r in rows])[row[firsts]]].tolist():
             r = rows[row[i]]
             yield r["text_id"], r["start"] + int(place[i]), r["start"] + int(place[i]) + 1, int(digests[i].view(np.int64))
