@@ -202,6 +202,13 @@ def test_licence_phrases(spark):
     assert found[4].labels == ["mit"] and found[0].score == 1.0 and found[2].score == 0.0
 
 
+def test_a_notice_in_every_document_counts(spark):
+    notice = "This program is licensed under the GNU General Public License, version 2."
+    docs = spark.createDataFrame([(notice,), (f"{notice} More.",)], "text string")
+    for table in (docs, docs.limit(1)):
+        assert all(r.labels == ["gpl", "gpl-2.0"] and r.score == 1.0 for r in licenses.scan_licenses(table).collect())
+
+
 def test_nearest_vectors(spark):
     rnd = np.random.default_rng(1)
     x = rnd.normal(size=(1500, 12)).astype(np.float32)

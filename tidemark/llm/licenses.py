@@ -63,7 +63,8 @@ class PhraseIndex:
     """Postings of the rarest word of each template: (template, place of the word in it)."""
 
     def __init__(self, frequencies: dict[bytes, int], documents: int) -> None:
-        self.idf = {w: math.log((1 + documents) / (1 + n)) for w, n in frequencies.items()}
+        # Words that every document holds keep some weight, so that a whole notice always has a share of 1.
+        self.idf = {w: 1 + math.log((1 + documents) / (1 + n)) for w, n in frequencies.items()}
         self.templates = [(label, phrase.encode().split(), None) for phrase, label in PHRASES.items()]
         self.templates += [(label, notice.encode().split(), key.encode().split()) for label, notice, key in NOTICES]
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
@@ -88,7 +89,7 @@ class PhraseIndex:
                         score = 1.0
                     continue
                 there = [0 <= start + k < len(words) and words[start + k] == w for k, w in enumerate(template)]
-                weight = sum(self.idf[w] for w in template) or 1.0
+                weight = sum(self.idf[w] for w in template)
                 share = sum(self.idf[w] for w, hit in zip(template, there, strict=True) if hit) / weight
                 around = words[max(start, 0) : start + len(template)]
                 if share >= NOTICE_SHARE and any(around[k : k + len(key)] == key for k in range(len(around))):
