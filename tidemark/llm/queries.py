@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, fingerprints, licenses, line_dedup, nearest, packing, passages, quality, samples, similarity, toxicity
+from tidemark.llm import byte_bpe, exact_dedup, fingerprints, licenses, line_dedup, nearest, packing, passages, quality, samples, similarity, toxicity
 
 SAMPLE_ROWS = 10_000
 
@@ -103,3 +103,9 @@ def licenses_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     return similarity.near_duplicates(_documents(spark, root), similarity=0.8, n=5, keep=["doc_id"])
+
+
+def documents_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the one that stays of all with the same text up to the case of A-Z."""
+    marked = exact_dedup.mark_copies(_documents(spark, root), keep=["doc_id"])
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
