@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz_literal
-from tidemark.operators import approx, diagnostics, facts, features, model, quality, serving, staging
+from tidemark.operators import approx, backtest, diagnostics, facts, features, model, moves, quality, serving, staging
 from tidemark.plans import nightly
 from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES, TABLES
 from tidemark.session import new_workspace, shared_dir
@@ -136,6 +136,10 @@ def score_latest(spark: SparkSession, root: str) -> DataFrame:
     return model.score_latest(window_rows, models)
 
 
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.walk_forward_backtest(_features(spark, root))
+
+
 # --- quality -----------------------------------------------------------------
 
 def _relations(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -253,6 +257,11 @@ def realized_auc(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def signal_returns(spark: SparkSession, root: str) -> DataFrame:
+    prices = facts.fct_prices_daily(read_table(spark, root, "raw_prices"))
+    return backtest.signal_returns(read_table(spark, root, "ml_predictions_daily"), prices)
+
+
 # --- diagnostics ---------------------------------------------------------------
 
 def price_bar_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -296,6 +305,14 @@ def earnings_surprise_reaction(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.earnings_surprise_reaction(px, er)
 
 
+def explain_moves(spark: SparkSession, root: str, min_move: float = 0.05) -> DataFrame:
+    return moves.explain_moves(*_raw(spark, root), min_move)
+
+
+def restated_returns(spark: SparkSession, root: str, min_diff: float = 0.001) -> DataFrame:
+    return moves.restated_returns(read_table(spark, root, "raw_prices"), min_diff)
+
+
 # --- approximate summaries -------------------------------------------------------
 
 def approx_top_news_symbols(spark: SparkSession, root: str) -> DataFrame:

@@ -119,18 +119,19 @@ def class_weights(split: DataFrame) -> DataFrame:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, sample_weight: np.ndarray, c: float = DEFAULT_C,
-                 max_iter: int = DEFAULT_MAX_ITER, tol: float = 1e-10) -> tuple[np.ndarray, float]:
+                 max_iter: int = DEFAULT_MAX_ITER, tol: float = 1e-10, start: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """Minimise 0.5 |coef|^2 + c * sum_i w_i logloss(y_i, coef . x_i + b).
 
     Newton's method with backtracking; the intercept is not penalised and
     the features are not scaled.  The objective is strictly convex when both
-    labels are present, so the optimum is unique.
+    labels are present, so the optimum is unique and doesn't depend on
+    `start`, the coefficients and intercept to set out from.
     """
     n, d = x.shape
     xa = np.hstack([x, np.ones((n, 1))])
     penal = np.ones(d + 1)
     penal[-1] = 0.0
-    theta = np.zeros(d + 1)
+    theta = np.zeros(d + 1) if start is None else start.copy()
 
     def objective(t):
         z = xa @ t

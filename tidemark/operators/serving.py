@@ -211,19 +211,22 @@ def metric_trend(metrics: DataFrame) -> DataFrame:
     return out.withColumn("delta", F.col("latest_auc") - F.col("previous_auc"))
 
 
-def realized_calls(preds: DataFrame, prices_fct: DataFrame) -> DataFrame:
-    """Logged calls with their realized next-bar outcome.
-
-    A call is the newest insertion per (symbol, date), dropped if its label
-    is NULL.  up = 1 when the symbol's next daily bar closes strictly higher;
-    calls with no bar that day, no next bar, or a NULL close are unscored.
-    """
-    calls = (
+def logged_calls(preds: DataFrame) -> DataFrame:
+    """The newest insertion per (symbol, date), dropped if its label is NULL."""
+    return (
         preds.groupBy("symbol", "date")
         .agg(F.max_by(F.struct("p_up", "pred_label"), "inserted_at").alias("c"))
         .select("symbol", "date", "c.p_up", "c.pred_label")
         .where(F.col("pred_label").isNotNull())
     )
+
+
+def realized_calls(preds: DataFrame, prices_fct: DataFrame) -> DataFrame:
+    """Logged calls with their realized next-bar outcome.
+
+    up = 1 when the symbol's next daily bar closes strictly higher;
+    calls with no bar that day, no next bar, or a NULL close are unscored.
+    """
     nxt = F.lead("close").over(Window.partitionBy("symbol").orderBy("date"))
     outcomes = (
         prices_fct.select("symbol", "date", "close")
@@ -231,7 +234,7 @@ def realized_calls(preds: DataFrame, prices_fct: DataFrame) -> DataFrame:
         .where(F.col("close").isNotNull() & F.col("next_close").isNotNull())
         .select("symbol", "date", F.when(F.col("next_close") > F.col("close"), 1).otherwise(0).alias("up"))
     )
-    return calls.join(outcomes, ["symbol", "date"])
+    return logged_calls(preds).join(outcomes, ["symbol", "date"])
 
 
 def realized_prediction_accuracy(calls: DataFrame) -> DataFrame:
