@@ -68,7 +68,8 @@ def test_common_lines(docs, rows, keep_first):
     for r in line_dedup.drop_common_lines(docs.withColumnRenamed("text", "body"), "body", 10, keep_first).collect():
         lines = (next(x[1] for x in rows if x[0] == r.doc_id) or "").split("\n")
         kept += sum(key(x) in common for x in r.body.split("\n"))
-        assert [x for x in r.body.split("\n") if key(x) not in common] == [x for x in lines if key(x) not in common] or r.body == ""
+        left = [x for x in lines if key(x) not in common]
+        assert [x for x in r.body.split("\n") if key(x) not in common] == left or (r.body == "" and not left)
         assert r.n_lines == len(lines)
     assert kept == len(common) * keep_first
 
@@ -316,3 +317,31 @@ def test_rows_of_a_frequent_text_can_be_dealt_to_several_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_long_runs_count_by_script(spark):
+    rnd = random.Random(11)
+    checksum = "".join(rnd.choice("0123456789abcdef") for _ in range(64))
+    thai = "".join(chr(rnd.randint(0x0E01, 0x0E2E)) for _ in range(70))  # made-up text without spaces
+    texts = [f"{_words(rnd, 20)} {shared} {_words(rnd, 20)}" for shared in (checksum, thai) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r.n_spans for r in passages.remove_repeats(docs, min_length=51, words=True).orderBy("doc_id").collect()]
+    assert got == [0, 0, 1, 1]
+
+
+def test_landmarks_are_found_in_long_and_joined_words():
+    machine = toxicity.Machine([b"grumbol"], np.eye(1), np.ones(1), bias=-0.5)
+    found = machine.margins([t.encode() for t in (
+        "x" * 20 + "grumbol" + "y" * 20, "grum-bol", "one-grumbol_two", "g-r-u-m-b-o-l", "a" * 47, "")])
+    assert (found > -0.5).tolist() == [True, True, True, True, False, False]
+
+
+def test_kernel_counts_common_subsequences():
+    def plain(a, b):
+        places = [[(i, j, k) for i in range(len(w)) for j in range(i) for k in range(j)] for w in (a, b)]
+        return sum(toxicity.DECAY ** (p[0] - p[2] + q[0] - q[2] + 2) for p in places[0] for q in places[1]
+                   if [a[i] for i in p] == [b[i] for i in q])
+
+    for a, b in [("abcab", "acbab"), ("grumbol", "grxumbol"), ("abc", "abd"), ("aaaa", "aaa")]:
+        letters = [toxicity._letters([w.encode()], len(w)) for w in (a, b)]
+        assert toxicity._common(*letters)[0] == pytest.approx(plain(a, b), rel=1e-5)

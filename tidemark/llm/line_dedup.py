@@ -52,7 +52,7 @@ def drop_common_lines(
             rows = [np.unique(_digests(row)) for row in plain(batch.column(0), pa.binary()).to_pylist()]
             yield _lists("digests", [row[row > 0] for row in rows])
 
-    suspected = docs.sparkSession.sparkContext.broadcast(twice_seen(texts.mapInArrow(distinct, "digests array<bigint>")))
+    suspected = docs.sparkSession.sparkContext.broadcast(twice_seen(texts, find=distinct))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

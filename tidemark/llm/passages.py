@@ -33,7 +33,7 @@ SHARE_RUNS = 50_000
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 # Odd multipliers, one for each doubling of the length that a digest covers.
 FACTORS = mix(np.arange(301, 311, dtype=np.uint64)) | np.uint64(3)
-# Characters of longer runs without a gap count as words, as many scripts set no spaces.
+# In longer runs without a gap, characters from U+0800 on count as words, as many scripts there set no spaces.
 LONGEST_WORD = 60
 LETTERS = np.frombuffer(WORD_BYTES, np.uint8)
 WORD_FACTORS = np.cumprod(np.full(64, FACTORS[0]))
@@ -57,7 +57,7 @@ def _word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     starts, stops = places()
     long = np.flatnonzero(stops - starts > LONGEST_WORD)
     for a, b in zip(starts[long].tolist(), stops[long].tolist(), strict=True):
-        begins[a + 1 : b] = data[a + 1 : b] & 0xC0 != 0x80
+        begins[a + 1 : b] |= data[a + 1 : b] >= 0xE0
     return places() if len(long) else (starts, stops)
 
 

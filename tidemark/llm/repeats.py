@@ -8,7 +8,7 @@ only gives more false suspects, which callers resolve exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,15 +46,18 @@ def _set(bits: np.ndarray, place: np.ndarray) -> None:
     np.bitwise_or.at(bits, place >> 3, np.left_shift(1, place & 7).astype(np.uint8))
 
 
-def twice_seen(digests: DataFrame, stretches: int = 256) -> TwiceSeen:
+def twice_seen(
+    digests: DataFrame, stretches: int = 256, find: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None
+) -> TwiceSeen:
     """The filter of digests that occur in at least two rows.
 
-    `digests` has one column of arrays of bigints, each array without repeats.  The filter takes
+    `digests` has one column of arrays of bigints, each array without repeats, or `find` makes such
+    batches of its rows; that takes one Python worker a task, where mapInArrow before would take a second.  The filter takes
     `stretches` x 64 KB (16 MB by default), which is all that reaches the driver.
     """
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batches if find is None else find(batches):
             values = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             stretch = _places(values, stretches)[0]
             order = np.argsort(stretch, kind="stable")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from tidemark.llm.storage import stored
 ORDERS = 64
 DEPTH = 3
 SMALL = 128
-BLOCK = 2000
+BLOCK = 1000
 SALTS = mix(np.arange(1001, 1001 + ORDERS, dtype=np.uint64))
 WEIGHTS = mix(np.arange(2001, 2001 + ORDERS, dtype=np.uint64)) | np.uint64(1)
 
@@ -67,9 +68,9 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def _labels(linked: np.ndarray) -> np.ndarray:
     """The least member that each row of a symmetric link matrix hangs together with."""
-    labels = np.arange(len(linked))
+    labels = np.arange(len(linked), dtype=np.int32)
     while True:
-        new = np.where(linked, labels[None], len(linked)).min(1, initial=len(linked))
+        new = np.where(linked, labels[None], np.int32(len(linked))).min(1, initial=len(linked))
         new = np.minimum(labels, new)
         new = new[new]
         if (new == labels).all():
@@ -124,7 +125,7 @@ def near_duplicates(
             offsets = pa.array(np.arange(len(found) + 1) * runs, pa.int32())
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(found.ravel().view(np.int64)))], ["paths"])
 
-    shared = context.broadcast(twice_seen(sets.mapInArrow(paths, "paths array<bigint>")))
+    shared = context.broadcast(twice_seen(sets, find=paths))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +137,7 @@ def near_duplicates(
     near = connected_components(parted.mapInArrow(_compare_parts(similarity - 0.2), "a binary, b binary"))
     near = stored(near)
 
-    asked = context.broadcast(twice_seen(near.select("node").mapInArrow(_as_members, "keys array<bigint>")))
+    asked = context.broadcast(twice_seen(near.select("node"), find=_as_members))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -158,7 +159,7 @@ def near_duplicates(
     blocks = blocks.withColumn("other", F.explode(F.expr("sequence(0, int(blocks) - 1)")))
     blocks = blocks.select("node", "component", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     grams = texts.mapInArrow(contents, "node binary, grams binary").dropDuplicates(["node"])
-    pairs = grams.join(blocks, "node").repartition("component", "a", "b")
+    pairs = grams.join(blocks, "node").repartition("component", "a", "b").sortWithinPartitions("component", "a", "b")
     links = stored(pairs.mapInArrow(_compare_blocks(similarity), "node binary, links bigint, least binary"))
 
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
@@ -265,9 +266,9 @@ def _compare_blocks(similarity: float):
     """For every set of a pair of blocks, how many it is linked to and the least that it hangs together with."""
 
     def compare(rows: list[dict]) -> Iterator[tuple]:
-        sizes = np.array([len(r["grams"]) // 8 for r in rows])
+        sizes = np.array([len(r["grams"]) // 8 for r in rows], np.float32)
         grams = np.frombuffer(b"".join([r["grams"] for r in rows]), np.uint64)
-        owner = np.repeat(np.arange(len(rows)), sizes)
+        owner = np.repeat(np.arange(len(rows)), sizes.astype(np.int64))
         column, counts = np.unique(grams, return_inverse=True, return_counts=True)[1:]
         shared = counts[column] > 1  # the others are in no intersection
         number = np.cumsum(counts > 1) - 1
@@ -292,13 +293,19 @@ def _compare_blocks(similarity: float):
             yield r["node"], n, rows[label]["node"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple, list[dict]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                groups.setdefault((row["component"], row["a"], row["b"]), []).append(row)
-        out = [found for rows in groups.values() if len(rows) > 1 for found in compare(rows)]
-        columns = zip(*out, strict=True) if out else ([], [], [])
-        kinds = [pa.binary(), pa.int64(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["node", "links", "least"])
+        def batch_of(out: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*out, strict=True) if out else ([], [], [])
+            kinds = [pa.binary(), pa.int64(), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["node", "links", "least"])
+
+        # One pair of blocks follows the other, so no more than one is held.
+        rows, out = (row for batch in batches for row in batch.to_pylist()), []
+        for _, group in groupby(rows, lambda row: (row["component"], row["a"], row["b"])):
+            group = list(group)
+            out += compare(group) if len(group) > 1 else ()
+            if len(out) >= 10_000:
+                yield batch_of(out)
+                out = []
+        yield batch_of(out)
 
     return run

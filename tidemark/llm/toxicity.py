@@ -33,9 +33,18 @@ SPACED = re.compile(rb"(?<![^\s])\w(?: \w){2,}(?![^\s])")
 
 
 def sentences(text: bytes) -> list[list[bytes]]:
-    """The words of each sentence, in lower case and without punctuation marks."""
+    """The words of each sentence, in lower case and without punctuation marks.
+
+    A word of more than LONGEST bytes is given as windows of that length, each with half of the one before.
+    """
     text = SPACED.sub(lambda m: m[0].replace(b" ", b""), text.lower().translate(None, MARKS))
-    return [part.replace(b".", b"").replace(b"!", b"").replace(b"?", b"").split() for part in SENTENCE.split(text)]
+    rows = [part.replace(b".", b"").replace(b"!", b"").replace(b"?", b"").split() for part in SENTENCE.split(text)]
+    return [row if max(map(len, row), default=0) <= LONGEST else [piece for word in row for piece in _windows(word)] for row in rows]
+
+
+def _windows(word: bytes) -> list[bytes]:
+    half = LONGEST // 2
+    return [word[i : i + LONGEST] for i in range(0, max(len(word) - half, 1), half)]
 
 
 def _letters(words: list[bytes], width: int) -> np.ndarray:
