@@ -2,14 +2,14 @@
 
 Each relation's not-null checks are one aggregation (count_if per column);
 a uniqueness check is a grouped count on the key.  The report is a small
-union of those results.
+union of those results.  The nightly run counts NULLs while it writes the relations.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 STAGING = "staging"
@@ -59,6 +59,14 @@ def null_counts(df: DataFrame, relation: str, columns: list[str]) -> DataFrame:
     ).select("relation", "column_name", F.col("failures").cast("bigint"))
 
 
+def count_nulls_on_write(df: DataFrame, relation: str) -> tuple[DataFrame, Observation]:
+    """`df` and an observation of the NULLs in its declared not-null columns,
+    which is taken while the rows pass by on their way to storage."""
+    columns = [c.columns[0] for c in DECLARED_CHECKS if c.relation == relation and c.kind == "not_null"]
+    seen = Observation()
+    return df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), seen
+
+
 def repeated_keys(df: DataFrame, columns: list[str]) -> DataFrame:
     """Key values occurring more than once (NULL grouped like a value)."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
@@ -102,17 +110,23 @@ def check_unique(relations: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def quality_report(relations: dict[str, DataFrame], layers: tuple[str, ...] = (MART,)) -> DataFrame:
+def quality_report(
+    relations: dict[str, DataFrame], layers: tuple[str, ...] = (MART,), nulls: dict[str, dict[str, int]] | None = None
+) -> DataFrame:
     """One row per declared check of the chosen layers:
-    (relation, check, columns, failures, passed)."""
+    (relation, check, columns, failures, passed).  `nulls` may hold NULL counts
+    by relation and column that are known already; those relations are not scanned for them."""
     parts = []
     for relation in dict.fromkeys(c.relation for c in DECLARED_CHECKS if c.layer in layers):
         df = relations[relation]
         checks = [c for c in DECLARED_CHECKS if c.relation == relation]
         nn_cols = [c.columns[0] for c in checks if c.kind == "not_null"]
         if nn_cols:
+            counts = null_counts(df, relation, nn_cols) if relation not in (nulls or {}) else df.sparkSession.createDataFrame(
+                [(relation, c, nulls[relation][c]) for c in nn_cols], "relation string, column_name string, failures bigint"
+            )
             parts.append(
-                null_counts(df, relation, nn_cols).select(
+                counts.select(
                     "relation", F.lit("not_null").alias("check"), F.col("column_name").alias("columns"), "failures"
                 )
             )

@@ -8,7 +8,9 @@ that will be published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz_literal
@@ -20,10 +22,27 @@ STAGING_RELATIONS = ["stg_prices", "stg_news", "stg_earnings"]
 MART_RELATIONS = ["fct_prices_daily", "fct_news_daily", "fct_earnings", "features_daily"]
 
 
+# The published feature table lies in this many parts by symbol, which can be replaced one by one.
+FEATURE_BUCKETS = 64
+BUCKET = f"int(pmod(xxhash64(symbol), {FEATURE_BUCKETS}))"
+
+
 def _write_version(df: DataFrame, table_dir: str, version: str) -> DataFrame:
     path = f"{table_dir}/data/{version}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _by_bucket(features_table: DataFrame) -> DataFrame:
+    """The rows with their bucket, dealt so that each bucket is written as one file."""
+    return features_table.withColumn("bucket", F.expr(BUCKET)).repartition("bucket")
+
+
+def _write_buckets(rows: DataFrame, warehouse: str, version: str) -> DataFrame:
+    """Write rows of _by_bucket as a version of the feature table, and read them back without the bucket."""
+    path = f"{relation_dir(warehouse, 'features_daily')}/data/{version}"
+    rows.write.partitionBy("bucket").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("bucket")
 
 
 def relation_dir(warehouse: str, relation: str) -> str:
@@ -41,14 +60,15 @@ def nightly_transform(
     """Rebuild staging, facts and features from the raw tables, check them
     and publish every relation as a new version (full refresh).
 
-    All relations are written as uncommitted versions first; the declared
-    checks of `gate_layers` run on the written rows; only if every check
+    All relations are written as uncommitted versions first, counting NULLs on
+    the way; the other checks of `gate_layers` run on the written rows; only if every check
     passes are the versions marked current.  On a failure QualityGateError
     is raised and the previously published tables stay current.
     """
     spark = raw_prices.sparkSession
     version = store.new_version()
     written: dict[str, DataFrame] = {}
+    seen: dict[str, Observation] = {}
     for name, df in [
         ("stg_prices", staging.stg_prices(raw_prices)),
         ("stg_news", staging.stg_news(raw_news)),
@@ -57,19 +77,35 @@ def nightly_transform(
         ("fct_news_daily", facts.fct_news_daily(raw_news)),
         ("fct_earnings", facts.fct_earnings(raw_earnings)),
     ]:
+        df, seen[name] = quality.count_nulls_on_write(df, name)
         written[name] = _write_version(df, relation_dir(warehouse, name), version)
     feats = features.join_features(written["fct_prices_daily"], written["fct_news_daily"], written["fct_earnings"])
-    written["features_daily"] = _write_version(feats, relation_dir(warehouse, "features_daily"), version)
+    feats, seen["features_daily"] = quality.count_nulls_on_write(_by_bucket(feats), "features_daily")
+    written["features_daily"] = _write_buckets(feats, warehouse, version)
 
-    quality.enforce(quality.quality_report(written, gate_layers))
+    nulls = {name: observation.get for name, observation in seen.items()}
+    quality.enforce(quality.quality_report(written, gate_layers, nulls))
 
     store.commit_run(spark, warehouse, STAGING_RELATIONS + MART_RELATIONS, version)
     return written["features_daily"]
 
 
 def published_features(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """The newest full version, with the buckets that were replaced since in place of its own."""
+    rows = _published_buckets(spark, warehouse)
+    return None if rows is None else rows.drop("bucket")
+
+
+def _published_buckets(spark: SparkSession, warehouse: str) -> DataFrame | None:
     version = store.current_version(spark, warehouse, "features_daily")
-    return None if version is None else spark.read.parquet(f"{relation_dir(warehouse, 'features_daily')}/data/{version}")
+    if version is None:
+        return None
+    current = {bucket: version for bucket in range(FEATURE_BUCKETS)} | store.current_buckets(spark, warehouse, "features_daily", version)
+    parts = []
+    for version in sorted(set(current.values())):  # at most one for each bucket
+        rows = spark.read.parquet(f"{relation_dir(warehouse, 'features_daily')}/data/{version}")
+        parts.append(rows.where(F.col("bucket").isin([bucket for bucket, newest in current.items() if newest == version])))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def train_and_predict(
@@ -135,22 +171,24 @@ def incremental_features(
     their raw rows and replace those symbols' rows in the published table.
 
     The semi-join on the touched symbols is applied to the raw scans, so
-    untouched symbols are never windowed or joined.  Returns the recomputed
-    rows (identical to a full rebuild for those symbols).
+    untouched symbols are never windowed or joined.  Only the buckets of touched
+    symbols are written again; all other files of the table stay as they are.  Returns the
+    recomputed rows (identical to a full rebuild for those symbols).
     """
     spark = raw_prices.sparkSession
     table_dir, version = relation_dir(warehouse, "features_daily"), store.new_version()
     # Written once: a load that lands during the run must not change which symbols are replaced.
     touched = _write_version(touched_symbols(raw_prices, raw_news, raw_earnings, since), f"{table_dir}/touched", version)
     only = [t.join(touched, "symbol", "left_semi") for t in (raw_prices, raw_news, raw_earnings)]
-    fresh = features.features_daily(*only)
+    fresh = _write_version(features.features_daily(*only), f"{table_dir}/delta", version)
 
-    fresh_written = _write_version(fresh, f"{table_dir}/delta", version)
-    previous = published_features(spark, warehouse)
+    buckets = [row[0] for row in touched.select(F.expr(BUCKET)).distinct().collect()]
+    previous = _published_buckets(spark, warehouse)
     if previous is None:
-        merged = fresh_written
-    else:
-        merged = previous.join(touched, "symbol", "left_anti").unionByName(fresh_written)
-    _write_version(merged, table_dir, version)
-    store.commit_run(spark, warehouse, ["features_daily"], version)
-    return fresh_written
+        _write_buckets(_by_bucket(fresh), warehouse, version)
+        store.commit_run(spark, warehouse, ["features_daily"], version)
+    elif buckets:
+        kept = previous.where(F.col("bucket").isin(buckets)).drop("bucket").join(touched, "symbol", "left_anti")
+        _write_buckets(_by_bucket(kept.unionByName(fresh)), warehouse, version)
+        store.commit_run(spark, warehouse, ["features_daily"], version, buckets)
+    return fresh

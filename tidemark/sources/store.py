@@ -31,10 +31,10 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, table_dir: str) -> str:
-    """Write df as a new version of the table and mark it current."""
+def publish(df: DataFrame, table_dir: str, version: str | None = None) -> str:
+    """Write df as a new version of the table and mark it current; of several versions the greatest name counts."""
     spark = df.sparkSession
-    version = new_version()
+    version = version or new_version()
     df.write.mode("errorifexists").parquet(f"{table_dir}/data/{version}")
     marker = spark.createDataFrame([(version,)], "version string")
     marker.coalesce(1).write.mode("errorifexists").json(f"{table_dir}/commits/{version}")
@@ -51,9 +51,13 @@ def read_if_there(reader: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
-def commit_run(spark: SparkSession, warehouse: str, relations: list[str], version: str) -> None:
-    """Make one version of several relations current at once, by one file."""
-    marker = spark.createDataFrame([(relation, version) for relation in relations], "relation string, version string")
+MARKER = "relation string, version string, bucket int"
+
+
+def commit_run(spark: SparkSession, warehouse: str, relations: list[str], version: str, buckets: list[int] | None = None) -> None:
+    """Make one version of several relations current at once, by one file; of only some `buckets` of theirs, if given."""
+    rows = [(relation, version, bucket) for relation in relations for bucket in ([None] if buckets is None else buckets)]
+    marker = spark.createDataFrame(rows, MARKER)
     marker.coalesce(1).write.mode("errorifexists").json(f"{warehouse}/commits/{version}")
 
 
@@ -61,14 +65,14 @@ def current_version(spark: SparkSession, table_dir: str, relation: str | None =
     """The newest committed version of a published table, or None.  With
     `relation`, table_dir is the folder of a run's shared commits."""
     markers = read_if_there(
-        lambda: spark.read.schema("relation string, version string")
+        lambda: spark.read.schema(MARKER)
         .option("recursiveFileLookup", "true")
         .json(f"{table_dir}/commits")
     )
     if markers is None:
         return None
     if relation is not None:
-        markers = markers.where(F.col("relation") == relation)
+        markers = markers.where(F.col("relation") == relation).where("bucket is null")
     return markers.agg(F.max("version").alias("v")).first()["v"]
 
 
@@ -77,3 +81,10 @@ def read_published(spark: SparkSession, table_dir: str) -> DataFrame | None:
     if version is None:
         return None
     return spark.read.parquet(f"{table_dir}/data/{version}")
+
+
+def current_buckets(spark: SparkSession, warehouse: str, relation: str, since: str) -> dict[int, str]:
+    """The newest version of every bucket that was replaced after version `since` of the whole relation."""
+    markers = spark.read.schema(MARKER).option("recursiveFileLookup", "true").json(f"{warehouse}/commits")
+    markers = markers.where((F.col("relation") == relation) & F.col("bucket").isNotNull() & (F.col("version") > since))
+    return {row["bucket"]: row["v"] for row in markers.groupBy("bucket").agg(F.max("version").alias("v")).collect()}

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tidemark.operators.facts import fct_prices_daily, news_articles
+from tidemark.functions import ntz_epoch_micros
+from tidemark.operators.facts import news_articles
 from tidemark.schemas import TABLES
 from tidemark.sources.ingest import news_articles_from_responses, price_bars, price_problems
-from tidemark.streaming.sink import batch_log_writer, fold_latest, fold_latest_group, read_log, write_batch
+from tidemark.streaming.price_state import OUTPUT, PriceReturns
+from tidemark.streaming.sink import batch_log_writer, fold_latest, read_log, write_batch
 
 
 # Columns of the logs that the streams write, besides batch_id.
@@ -24,7 +26,9 @@ NEWS_COUNTS = "symbol string, date date, articles_1d bigint"
 LATEST_PREDICTIONS = "symbol string, date date, p_up double, pred_label int, model_version string"
 ARTICLES = "symbol string, article_id bigint, published_at timestamp_ntz, headline string, first_fetched_at timestamp_ntz"
 BARS = "symbol string, ts bigint, open double, high double, low double, close double, volume double, load_ts timestamp_ntz"
-PRICE_FACT = "symbol string, date date, close double, ret_d1 double, ret_5d double, vol_20d double"
+
+# Keyed state that is read in parts needs a store with column families.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def stream_table(
@@ -51,7 +55,7 @@ def start_news_daily_counts(
 ) -> StreamingQuery:
     """Distinct articles per symbol and UTC date, updated as rows arrive.
 
-    Streaming deduplication on (symbol, article) keeps every seen article in
+    Streaming deduplication on (symbol, date, article) keeps every seen article in
     the checkpointed state, so reloads, retries and late copies count once;
     the aggregation re-emits only the (symbol, date) counts that changed,
     including past dates reached by late articles.
@@ -59,10 +63,10 @@ def start_news_daily_counts(
     arts = news_articles(stream_table(spark, folder, "raw_news", max_files_per_trigger)).select(
         "symbol", F.to_date("published_at").alias("date"), "article"
     )
-    counts = arts.dropDuplicates(["symbol", "article"]).groupBy("symbol", "date").agg(
+    counts = arts.dropDuplicates(["symbol", "date", "article"]).groupBy("symbol", "date").agg(
         F.count(F.lit(1)).alias("articles_1d")
     )
-    return _start(counts, batch_log_writer(f"{out_dir}/log"), f"{out_dir}/_checkpoint", available_now)
+    return _start(counts, batch_log_writer(f"{out_dir}/log", NEWS_COUNTS, ["symbol", "date"]), f"{out_dir}/_checkpoint", available_now)
 
 
 def read_news_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -80,7 +84,7 @@ def start_latest_predictions(
     best = preds.groupBy("symbol").agg(
         F.max(F.struct("date", "inserted_at", "p_up", "pred_label", "model_version")).alias("r")
     ).select("symbol", "r.date", "r.p_up", "r.pred_label", "r.model_version")
-    return _start(best, batch_log_writer(f"{out_dir}/log"), f"{out_dir}/_checkpoint", available_now)
+    return _start(best, batch_log_writer(f"{out_dir}/log", LATEST_PREDICTIONS, ["symbol"]), f"{out_dir}/_checkpoint", available_now)
 
 
 def read_latest_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -100,7 +104,7 @@ def start_news_responses(
     first = arts.where(F.col("article_id").isNotNull()).groupBy("symbol", "article_id").agg(
         F.min_by(F.struct("published_at", "headline", "fetched_at"), "fetched_at").alias("r")
     ).select("symbol", "article_id", "r.published_at", "r.headline", F.col("r.fetched_at").alias("first_fetched_at"))
-    return _start(first, batch_log_writer(f"{out_dir}/log"), f"{out_dir}/_checkpoint", available_now)
+    return _start(first, batch_log_writer(f"{out_dir}/log", ARTICLES, ["symbol", "article_id"]), f"{out_dir}/_checkpoint", available_now)
 
 
 def read_news_responses(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -142,24 +146,23 @@ def start_price_returns(
 ) -> StreamingQuery:
     """Keep the daily price fact current as bars land.
 
-    Each micro-batch appends its raw bars to a bar log, then recomputes the
-    fact for the symbols it touched from all their logged bars (so late and
-    corrected bars update earlier dates) and writes those symbols' rows as
-    the batch's output.  Work per batch is bounded by the touched symbols'
-    histories.
+    Every symbol's bars are kept in the checkpointed state.  A batch computes the rows whose returns
+    or windows its bars change, late and corrected ones included, and logs them.
     """
-    raw = stream_table(spark, folder, "raw_prices", max_files_per_trigger)
-    bar_cols = ["symbol", "ts", "open", "high", "low", "close", "volume", "load_ts"]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("symbol").isNotNull()).select(*bar_cols), f"{out_dir}/bars", batch_id)
-        logged = read_log(batch.sparkSession, f"{out_dir}/bars", BARS).where(F.col("batch_id") <= batch_id)
-        touched = batch.where(F.col("symbol").isNotNull()).select("symbol").distinct()
-        fact = fct_prices_daily(logged.join(touched, "symbol", "left_semi")).select(*PRICE_FACT_COLUMNS)
-        write_batch(fact, f"{out_dir}/fact", batch_id)
-
-    return _start(raw, write, f"{out_dir}/_checkpoint", available_now, mode="append")
+    bars = stream_table(spark, folder, "raw_prices", max_files_per_trigger).where("symbol is not null and ts is not null")
+    bars = bars.select("symbol", "ts", "close", ntz_epoch_micros("load_ts").alias("load_ts"))
+    fact = bars.groupBy("symbol").transformWithStateInPandas(PriceReturns(), OUTPUT, "Update", "None")
+    write = batch_log_writer(f"{out_dir}/fact", OUTPUT, ["symbol", "date"])
+    before = spark.conf.get(STATE_STORE[0], None)
+    spark.conf.set(*STATE_STORE)  # a query keeps the settings that it is started with
+    try:
+        return _start(fact, write, f"{out_dir}/_checkpoint", available_now)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE[0])
+        else:
+            spark.conf.set(STATE_STORE[0], before)
 
 
 def read_price_returns(spark: SparkSession, out_dir: str) -> DataFrame:
-    return fold_latest_group(read_log(spark, f"{out_dir}/fact", PRICE_FACT), "symbol").select(*PRICE_FACT_COLUMNS)
+    return fold_latest(read_log(spark, f"{out_dir}/fact", OUTPUT), ["symbol", "date"], PRICE_FACT_COLUMNS[2:]).select(*PRICE_FACT_COLUMNS)
