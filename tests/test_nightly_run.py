@@ -26,9 +26,20 @@ def test_a_night_feeds_the_dashboard(spark, data_dir, scratch):
     assert {r.symbol for r in jobs.signal_leaderboard(spark, both, min_auc=0.0).collect()} & {r.symbol for r in new}
     assert jobs.features_daily(spark, both).where("date = '2025-01-02'").count() > 0
 
-    cleared = jobs.nightly_run(spark, root, run_ts=RUN + dt.timedelta(days=1), clear_logs=True, warehouse=scratch)
+    # A second run under the same stamp replaces the logs, too.
+    cleared = jobs.nightly_run(spark, root, model_version="v9", clear_logs=True, warehouse=scratch)
     assert {r.symbol for r in cleared.collect()} == {r.symbol for r in new}
-    assert {r.inserted_at for r in read_table(spark, both, "ml_predictions_daily").collect()} == {RUN + dt.timedelta(days=1)}
+    for log in ("ml_predictions_daily", "ml_model_metrics"):
+        assert {r.model_version for r in read_table(spark, both, log).collect()} == {"v9"}
+        assert read_table(spark, root, log).count() > 0
+
+
+def test_listing_bad_responses_keeps_the_loads_own_lists(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    jobs.ingest_price_responses(spark, root, warehouse=scratch)
+    before = spark.read.parquet(f"{scratch}/quarantine").count()
+    assert jobs.quarantine_bad_responses(spark, root, warehouse=scratch).count() >= before > 0
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == before
 
 
 def test_the_newest_fetch_then_the_later_element_wins(spark):

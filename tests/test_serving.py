@@ -4,7 +4,8 @@ import datetime as dt
 import math
 
 from tidemark.operators import serving
-from tidemark.schemas import ML_MODEL_METRICS, ML_PREDICTIONS_DAILY
+from tidemark.operators.facts import news_articles
+from tidemark.schemas import ML_MODEL_METRICS, ML_PREDICTIONS_DAILY, RAW_NEWS
 
 D1, D2 = dt.date(2024, 3, 28), dt.date(2024, 4, 1)
 
@@ -88,3 +89,11 @@ def test_half_even_rounding_of_percentages(spark):
     df = spark.createDataFrame([(1.015,), (0.125,)], "x double")
     assert [r[0] for r in df.select(round_half_even_2dp("x")).collect()] == [1.01, 0.12]
     assert df.select(percent_2dp(F.lit(0.5))).first()[0] == 50.0
+
+
+def test_an_articles_first_copy_decides_whether_it_is_recent(spark):
+    # Made-up articles: the first was loaded with an old date, then with a new one; the second the other way round.
+    copies = [(1, dt.datetime(2024, 1, 1), 1), (1, dt.datetime(2024, 12, 30), 2), (2, dt.datetime(2024, 12, 30), 1), (2, dt.datetime(2024, 1, 1), 2)]
+    rows = [("AAA", at, f"h{i}", None, f'{{"id": {i}, "source": "wire"}}', dt.datetime(2024, 12, 31, load)) for i, at, load in copies]
+    found = serving.recent_news(news_articles(spark.createDataFrame(rows, RAW_NEWS)), dt.date(2024, 12, 31)).collect()
+    assert [(r.article_id, r.headline, r.source) for r in found] == [(2, "h2", "wire")]

@@ -19,7 +19,7 @@ from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES, TABLES
 from tidemark.session import new_workspace, shared_dir
 from tidemark.sources import ingest, landing, store, upsert
 from tidemark.sources.tables import clear_logs as clear_model_logs
-from tidemark.sources.tables import read_table, table_path
+from tidemark.sources.tables import logged_files, read_table, table_path
 from tidemark.streaming import queries as streams
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -372,15 +372,16 @@ def ingest_earnings_responses(spark: SparkSession, root: str, load_ts=DEFAULT_LO
 
 
 def quarantine_bad_responses(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """List unusable responses and write the list beside the raw tables."""
+    """List unusable responses and write the list beside the raw tables, apart from those that the loads append to."""
     warehouse = warehouse or new_workspace(spark, "quarantine")
     q = ingest.quarantine(
         read_table(spark, root, "price_responses"),
         read_table(spark, root, "news_responses"),
         read_table(spark, root, "earnings_responses"),
     )
-    q.write.mode("overwrite").parquet(f"{warehouse}/quarantine")
-    return spark.read.parquet(f"{warehouse}/quarantine")
+    path = f"{warehouse}/quarantine-lists/{store.new_version()}"
+    q.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def pack_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -455,8 +456,8 @@ def nightly_run(
 
     New rows go to tables of the same names in `warehouse`, which may be
     `root` itself; any query reads both when given [root, warehouse].  A failed
-    check raises before anything is trained or logged.  With clear_logs, log
-    rows stamped before run_ts no longer count.
+    check raises before anything is trained or logged.  With clear_logs, what
+    both logs held before this run no longer counts.
     """
     warehouse = warehouse or new_workspace(spark, "night")
     folders = list(dict.fromkeys([root, warehouse]))
@@ -464,9 +465,10 @@ def nightly_run(
     store.append_rows(ingest.quarantine(*responses).withColumn("load_ts", ntz_literal(run_ts)), f"{warehouse}/quarantine")
     for name, rows in ingest.tonights_rows(*responses, run_ts).items():
         store.append_rows(rows, table_path(warehouse, name), TABLES[name])
+    before = logged_files(spark, folders) if clear_logs else []
     _train_and_log(nightly.nightly_transform(*_raw(spark, folders), warehouse), warehouse, run_ts, model_version)
-    if clear_logs:
-        clear_model_logs(spark, warehouse, run_ts)
+    if before:
+        clear_model_logs(spark, warehouse, before)
     return _qc(spark, folders)
 
 

@@ -156,12 +156,11 @@ def recent_news(
     """The newest distinct articles since midnight of as_of - days.
 
     `articles` is the output of facts.news_articles.  One row per (symbol,
-    article id), from the earliest-loaded copy.  The date bound is applied to
-    the raw rows first so the scan only reads recent row groups; copies of an
-    article share their publication time.
+    article id), from the earliest-loaded copy.  The date bound applies to that copy, as
+    a later one may carry another publication time.
     """
     since = F.date_sub(F.lit(as_of), days).cast("timestamp_ntz")
-    rows = articles.where(F.col("published_at") >= since).where(F.col("article_id").isNotNull())
+    rows = articles.where(F.col("article_id").isNotNull())
     if symbol is not None:
         rows = rows.where(F.col("symbol") == F.lit(symbol))
     first = rows.groupBy("symbol", "article_id").agg(
@@ -172,6 +171,7 @@ def recent_news(
     )
     return (
         first.select("r.published_at", "symbol", "article_id", "r.source", "r.headline", "r.url")
+        .where(F.col("published_at") >= since)
         .orderBy(F.col("published_at").desc(), F.col("symbol").asc(), F.col("article_id").desc())
         .limit(limit)
     )

@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import ntz_literal
 from tidemark.schemas import TABLES
 from tidemark.sources.store import append_rows, read_if_there
 
-# The model logs, which can be cleared, and the column that says when a row was written.
-LOG_STAMPS = {"ml_model_metrics": "trained_at", "ml_predictions_daily": "inserted_at"}
+# The model logs, which can be cleared.
+LOGS = ["ml_model_metrics", "ml_predictions_daily"]
+CLEARED = "log string, file string"
 
 
 def table_path(root: str, name: str) -> str:
@@ -31,22 +31,30 @@ def read_table(spark: SparkSession, root: str | Sequence[str], name: str) -> Dat
     folders = [root] if isinstance(root, str) else list(root)
 
     def scan(folder: str) -> DataFrame:
-        return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+        rows = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+        if cleared is None:
+            return rows
+        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+        return rows.join(cleared, F.col("_file") == F.col("file"), "left_anti").drop("_file")
 
+    cleared = _cleared_files(spark, folders, name) if name in LOGS else None
     parts = [scan(folders[0])] if len(folders) == 1 else [read_if_there(lambda f=f: scan(f)) for f in folders]
-    table = reduce(DataFrame.unionByName, [p for p in parts if p is not None] or [scan(folders[0])])
-    if name in LOG_STAMPS:
-        cleared = [at for folder in folders if (at := _cleared_at(spark, folder)) is not None]
-        if cleared:
-            table = table.where(F.col(LOG_STAMPS[name]) >= ntz_literal(max(cleared)))
-    return table
+    return reduce(DataFrame.unionByName, [p for p in parts if p is not None] or [scan(folders[0])])
 
 
-def clear_logs(spark: SparkSession, folder: str, before) -> None:
-    """Leave rows written before the given time out of both model logs from now on; no file is removed."""
-    append_rows(spark.range(1).select(ntz_literal(before).alias("cleared_at")), table_path(folder, "logs_cleared"))
+def logged_files(spark: SparkSession, root: str | Sequence[str]) -> list[tuple[str, str]]:
+    """The files that both model logs consist of now, for clear_logs: a few for each night."""
+    folders = [root] if isinstance(root, str) else list(root)
+    files = [(name, read_if_there(lambda f=f, n=name: spark.read.schema(TABLES[n]).parquet(table_path(f, n)))) for name in LOGS for f in folders]
+    return [(name, row[0]) for name, rows in files if rows is not None for row in rows.select("_metadata.file_path").distinct().collect()]
+
+
+def clear_logs(spark: SparkSession, folder: str, files: list[tuple[str, str]]) -> None:
+    """Leave the rows in these files of the model logs out from now on; no file is removed."""
+    append_rows(spark.createDataFrame(files, CLEARED), table_path(folder, "logs_cleared"))
 
 
-def _cleared_at(spark: SparkSession, folder: str):
-    marks = read_if_there(lambda: spark.read.schema("cleared_at timestamp_ntz").parquet(table_path(folder, "logs_cleared")))
-    return None if marks is None else marks.agg(F.max("cleared_at")).first()[0]
+def _cleared_files(spark: SparkSession, folders: list[str], name: str) -> DataFrame | None:
+    marks = [read_if_there(lambda f=f: spark.read.schema(CLEARED).parquet(table_path(f, "logs_cleared"))) for f in folders]
+    marks = [m.where(F.col("log") == name).select("file") for m in marks if m is not None]
+    return reduce(DataFrame.unionByName, marks) if marks else None
