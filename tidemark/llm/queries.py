@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, exact_dedup, fingerprints, licenses, line_dedup, nearest, packing, passages, quality, samples, similarity, toxicity
+from tidemark.llm import byte_bpe, exact_dedup, licenses, line_dedup, nearest, packing, passages, quality, samples, similarity, toxicity
 
 SAMPLE_ROWS = 10_000
 
@@ -36,20 +36,6 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents and of edited versions, and how alike the versions are.
-
-    The edited version has the last third of a text replaced by the beginning of the next one.
-    """
-    docs = fingerprints.with_next_text(_documents(spark, root)).withColumn("n_chars", F.char_length("text").cast("long"))
-    third = "int(n_chars div 3)"
-    docs = docs.withColumn("edited", F.expr(f"concat(left(text, int(n_chars) - {third}), left(next_text, {third}))"))
-    docs = docs.withColumn("edited_sha256", F.sha2("edited", 256))
-    prints = {"text": "fingerprint", "edited": "edited_fingerprint"}
-    found = fingerprints.compare_versions(docs, "text", {"edited": "near_edited", "next_text": "near_next"}, prints)
-    return found.select("doc_id", "n_chars", "edited_sha256", *prints.values(), "near_edited", "near_next")
-
-
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, among all."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
