@@ -4,6 +4,7 @@ import datetime as dt
 
 from tests.compare import assert_same_rows
 from tidemark import jobs
+from tidemark.schemas import RESPONSES
 from tidemark.sources import ingest
 from tidemark.sources.tables import read_table
 
@@ -34,12 +35,14 @@ def test_a_night_feeds_the_dashboard(spark, data_dir, scratch):
         assert read_table(spark, root, log).count() > 0
 
 
-def test_listing_bad_responses_keeps_the_loads_own_lists(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.01"
-    jobs.ingest_price_responses(spark, root, warehouse=scratch)
-    before = spark.read.parquet(f"{scratch}/quarantine").count()
-    assert jobs.quarantine_bad_responses(spark, root, warehouse=scratch).count() >= before > 0
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == before
+def test_listing_bad_responses_keeps_the_loads_own_lists(spark, scratch):
+    # Made-up responses: one of each kind is missing.
+    for kind in ("price", "news", "earnings"):
+        spark.createDataFrame([("AAA", None, RUN), ("BBB", "null", RUN)], RESPONSES).write.parquet(f"{scratch}/landed/{kind}_responses.parquet")
+    jobs.ingest_news_responses(spark, f"{scratch}/landed", warehouse=scratch)
+    for _ in range(2):
+        assert jobs.quarantine_bad_responses(spark, f"{scratch}/landed", warehouse=scratch).where("symbol = 'AAA'").count() == 3
+    assert [(r.source, r.symbol) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [("news", "AAA")]
 
 
 def test_the_newest_fetch_then_the_later_element_wins(spark):
