@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz_literal
-from tidemark.operators import approx, backtest, diagnostics, facts, features, model, moves, quality, serving, staging
-from tidemark.plans import nightly
+from tidemark.operators import approx, backtest, correlation, diagnostics, facts, features, model, moves, pooled, quality, sentiment, serving, staging
+from tidemark.plans import compact, nightly
 from tidemark.schemas import RAW_EARNINGS, RAW_NEWS, RAW_PRICES, TABLES
 from tidemark.session import new_workspace, shared_dir
 from tidemark.sources import ingest, landing, store, upsert
@@ -140,6 +140,11 @@ def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest.walk_forward_backtest(_features(spark, root))
 
 
+def pooled_model(spark: SparkSession, root: str) -> DataFrame:
+    window_rows = _checkpointed(spark, _training_window(spark, root))
+    return pooled.pooled_signals(window_rows, _checkpointed(spark, model.time_split(window_rows)))
+
+
 # --- quality -----------------------------------------------------------------
 
 def _relations(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -257,6 +262,11 @@ def realized_auc(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recalibrated_signals(spark: SparkSession, root: str) -> DataFrame:
+    points = _checkpointed(spark, pooled.calibration_points(_realized_calls(spark, root)))
+    return pooled.recalibrated_signals(read_table(spark, root, "ml_predictions_daily"), points)
+
+
 def signal_returns(spark: SparkSession, root: str) -> DataFrame:
     prices = facts.fct_prices_daily(read_table(spark, root, "raw_prices"))
     return backtest.signal_returns(read_table(spark, root, "ml_predictions_daily"), prices)
@@ -313,6 +323,22 @@ def restated_returns(spark: SparkSession, root: str, min_diff: float = 0.001) ->
     return moves.restated_returns(read_table(spark, root, "raw_prices"), min_diff)
 
 
+def spliced_prices_daily(spark: SparkSession, root: str) -> DataFrame:
+    return moves.spliced_prices_daily(read_table(spark, root, "raw_prices"))
+
+
+def missing_bars(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.missing_bars(fct_prices_daily(spark, root))
+
+
+def correlated_symbols(spark: SparkSession, root: str, days: int = 365, min_days: int = 60, k: int = 5) -> DataFrame:
+    return correlation.correlated_symbols(fct_prices_daily(spark, root), days, min_days, k)
+
+
+def news_sentiment(spark: SparkSession, root: str, min_articles: int = 20) -> DataFrame:
+    return sentiment.news_sentiment(read_table(spark, root, "raw_news"), fct_prices_daily(spark, root), min_articles)
+
+
 # --- approximate summaries -------------------------------------------------------
 
 def approx_top_news_symbols(spark: SparkSession, root: str) -> DataFrame:
@@ -426,6 +452,10 @@ def upsert_raw_news(spark: SparkSession, root: str, load_ts=DEFAULT_LOAD_TS, war
     return _merge(spark, table_dir, merged)
 
 
+def compact_raw_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return compact.compact_raw_tables(spark, root, warehouse or new_workspace(spark, "warehouse"))
+
+
 # --- nightly plans -----------------------------------------------------------------------
 
 def nightly_transform(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

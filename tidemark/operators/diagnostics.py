@@ -246,3 +246,38 @@ def prediction_drift(preds: DataFrame) -> DataFrame:
         *[F.count(p).alias(f"n_{side}") for side, p in sides.items()], *[F.avg(p).alias(f"{side}_mean") for side, p in sides.items()]
     )
     return means.withColumn("drift", F.col("latest_mean") - F.col("previous_mean"))
+
+
+def missing_bars(prices: DataFrame) -> DataFrame:
+    """Runs of trading days on which a symbol has no bar between its first and its last, as ranges to fetch again.
+
+    Symbols with the same ending (from the last "." on, or none) share an exchange.  Its trading days are those on which
+    at least half of its symbols listed by then have a bar, so a holiday is no gap.  They are numbered once per exchange;
+    the distance between the numbers of a symbol's successive bars tells what is missing, without listing every day.
+    """
+    exchange = F.when(F.contains("symbol", F.lit(".")), F.substring_index("symbol", ".", -1))
+    by_symbol = Window.partitionBy("symbol").orderBy("date")
+    bars = prices.select(
+        "symbol", "date", F.coalesce(F.concat(F.lit("."), exchange), F.lit("")).alias("exchange"),
+        F.lag("date").over(by_symbol).isNull().alias("is_first"), F.lead("date").over(by_symbol).isNull().alias("is_last"),
+    )
+
+    # One row per exchange and date, so these windows are as long as the calendar.
+    so_far = Window.partitionBy("exchange").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("exchange").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = bars.groupBy("exchange", "date").agg(F.count("*").alias("n_bars"), F.count_if("is_first").alias("n_first"), F.count_if("is_last").alias("n_last"))
+    listed = F.sum("n_first").over(so_far) - F.coalesce(F.sum("n_last").over(before), F.lit(0))
+    trading_date = F.when(F.col("trades"), F.col("date"))
+    days = days.withColumn("trades", 2 * F.col("n_bars") >= listed).select(
+        "exchange", "date", "trades", F.count(trading_date).over(so_far).alias("n_until"), F.coalesce(F.count(trading_date).over(before), F.lit(0)).alias("n_before"),
+        F.max(trading_date).over(before).alias("previous_day"), F.min(trading_date).over(after).alias("next_day"),
+    )
+
+    # A bar on another day doesn't end a gap, unless the listing starts or ends with it.
+    ends = bars.join(days, ["exchange", "date"]).where("trades or is_first or is_last")
+    gaps = ends.select(
+        "symbol", F.col("next_day").alias("from_date"), F.lead("previous_day").over(by_symbol).alias("to_date"),
+        (F.lead("n_before").over(by_symbol) - F.col("n_until")).cast("int").alias("n_missing"),
+    )
+    return gaps.where("n_missing > 0")
