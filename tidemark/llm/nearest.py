@@ -64,8 +64,11 @@ class CentroidGraph:
     def _closeness(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
         return x @ centres.T - (centres**2).sum(1) / 2
 
-    def search(self, x: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each lifted vector the centroids within `ratio` of the least distance: row and centroid."""
+    def search(self, x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each lifted vector the `most` nearest centroids found, nearest first, and their distances.
+
+        Where fewer could be reached, the rest have an infinite distance.
+        """
         width, rows = min(2 * most, len(self.centres)), np.arange(len(x))[:, None]
         half = (self.centres**2).sum(1) / 2
         seen = np.zeros((len(x), len(self.centres)), bool)
@@ -75,7 +78,7 @@ class CentroidGraph:
         seen[:, entries] = True
         open_ = np.ones(beam.shape, bool)
         while open_.any():
-            step = min(4, beam.shape[1])
+            step = min(max(4, width // 16), beam.shape[1])
             best = np.argpartition(-np.where(open_, close, -np.inf), step - 1, axis=1)[:, :step]
             usable = np.take_along_axis(open_, best, 1)
             np.put_along_axis(open_, best, False, 1)
@@ -92,25 +95,37 @@ class CentroidGraph:
             open_ &= np.isfinite(close)
         order = np.argsort(-close, axis=1)[:, :most]
         beam, close = np.take_along_axis(beam, order, 1), np.take_along_axis(close, order, 1)
-        distance = np.sqrt(np.maximum((x**2).sum(1)[:, None] - 2 * close, 0))
-        row, place = np.nonzero(distance <= ratio * distance[:, :1] + 1e-9)
-        return row, beam[row, place]
+        return beam, np.sqrt(np.maximum((x**2).sum(1)[:, None] - 2 * close, 0))
+
+    def lists_to_file_in(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each lifted vector the nearest list and those hardly farther: row and centroid."""
+        found, distance = self.search(x, COPIES)
+        row, place = np.nonzero(distance <= COPY_RATIO * distance[:, :1] + 1e-9)
+        return row, found[row, place]
 
-    def nearest_lists(self, x: np.ndarray, held: np.ndarray, ratio: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+    def lists_to_read(self, x: np.ndarray, held: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """For each lifted query the lists to read: row and centroid.
 
-        They are the nearest lists that together hold `least` vectors, and more within `ratio` of the
+        They are the nearest lists that together hold `least` vectors, and more within PROBE_RATIO of the
         farthest of these; `held` is the number in each list.  The very nearest is no measure: a
-        query may coincide with the centroid of a small list.
+        query may coincide with the centroid of a small list.  If the lists found hold too few, more are searched for, in the end all.
         """
-        close = self._closeness(x, self.centres)
-        order = np.argsort(-close, axis=1)
-        distance = np.sqrt(np.maximum((x**2).sum(1)[:, None] - 2 * np.take_along_axis(close, order, 1), 0))
-        needed = np.cumsum(held[order], axis=1) - held[order] < least
-        near = distance <= ratio * np.take_along_axis(distance, needed.sum(1)[:, None] - 1, 1) + 1e-9
-        near[:, max(PROBES, math.ceil(PROBE_GROWTH * len(self.centres) ** (2 / 3))) :] = False
-        row, place = np.nonzero(near | needed)
-        return row, order[row, place]
+        most = max(PROBES, math.ceil(PROBE_GROWTH * len(self.centres) ** (2 / 3)))
+        while most < len(self.centres):
+            found, distance = self.search(x, most)
+            usable = np.isfinite(distance)
+            if ((held[found] * usable).sum(1) >= least).all():
+                break
+            most *= 4
+        else:  # all lists: nothing to search for
+            close = self._closeness(x, self.centres)
+            found = np.argsort(-close, axis=1)
+            distance = np.sqrt(np.maximum((x**2).sum(1)[:, None] - 2 * np.take_along_axis(close, found, 1), 0))
+            usable = np.ones(found.shape, bool)
+        needed = np.cumsum(held[found], axis=1) - held[found] < least
+        near = distance <= PROBE_RATIO * np.take_along_axis(distance, needed.sum(1)[:, None] - 1, 1) + 1e-9
+        row, place = np.nonzero((near | needed) & usable)
+        return row, found[row, place]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -153,9 +168,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
                     if held:  # a query's direction alone decides what is nearest
                         x = np.hstack((x / np.sqrt((x**2).sum(1))[:, None] * graph.value.longest, np.zeros((len(x), 1))))
                         # A vector is in at most COPIES lists, so these hold twice as many different ones as needed.
-                        row, centre = graph.value.nearest_lists(x, held.value, PROBE_RATIO, COPIES * 2 * (k + 1))
+                        row, centre = graph.value.lists_to_read(x, held.value, COPIES * 2 * (k + 1))
                     else:
-                        row, centre = graph.value.search(graph.value.lifted(x), COPIES, COPY_RATIO)
+                        row, centre = graph.value.lists_to_file_in(graph.value.lifted(x))
                     yield pa.RecordBatch.from_arrays([pa.array(centre, pa.int32()), *part.take(pa.array(row)).columns], ["list", *part.schema.names])
 
         return run
