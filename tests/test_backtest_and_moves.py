@@ -6,9 +6,11 @@ import json
 import numpy as np
 import pytest
 
+from tests.compare import assert_same_rows
 from tidemark import jobs
-from tidemark.operators import backtest, facts, model, moves
+from tidemark.operators import backtest, facts, features, model, moves
 from tidemark.schemas import FEATURES, ML_PREDICTIONS_DAILY, RAW_EARNINGS, RAW_NEWS, RAW_PRICES
+from tidemark.sources.tables import read_table
 
 DAY = 86_400
 LOAD = dt.datetime(2024, 6, 1, 22)
@@ -111,3 +113,21 @@ def test_returns_within_one_load_survive_its_scaling(spark):
     assert found(1.0) == {}
     # The return of 3 May spans two loads, of which only the first holds both bars.
     assert found(0.5) == {"2024-05-03": (pytest.approx(-0.45), 1, pytest.approx(-0.45), pytest.approx(0.1))}
+
+
+def test_replayed_nights_know_only_what_was_loaded(spark, data_dir):
+    root = f"{data_dir}/odd"
+    raw = [read_table(spark, root, name) for name in ("raw_prices", "raw_news", "raw_earnings")]
+    got = jobs.replay_nights(spark, root).toPandas()
+    nights = sorted(r[0] for r in raw[0].selectExpr("date(load_ts)").distinct().collect())
+    assert sorted(got["night"].unique()) == nights and not got.duplicated(["night", "symbol"]).any()
+    for night in (nights[1], nights[-1]):
+        known = [rows.where(f"load_ts < date'{night}' + interval 1 day") for rows in raw]
+        window_rows = model.training_window(features.features_daily(*known), raw_prices=known[0]).cache()
+        expected = model.score_latest(window_rows, model.fit_per_symbol(model.time_split(window_rows))).toPandas()
+        columns = ["symbol", "date", "p_up", "pred_label"]
+        assert_same_rows(got.loc[got["night"] == night, columns].round({"p_up": 7}), expected[columns].round({"p_up": 7}))
+    log = {(r.symbol, r.date): r.p_up for r in read_table(spark, root, "ml_predictions_daily").orderBy("inserted_at").collect()}
+    for r in got.itertuples():
+        logged = log.get((r.symbol, r.date))
+        assert r.logged_p_up == logged or np.isnan(r.logged_p_up) and (logged is None or np.isnan(logged))

@@ -140,6 +140,11 @@ def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest.walk_forward_backtest(_features(spark, root))
 
 
+def replay_nights(spark: SparkSession, root: str) -> DataFrame:
+    known = _checkpointed(spark, backtest.features_each_night(*_raw(spark, root)))
+    return backtest.replay_nights(known, read_table(spark, root, "ml_predictions_daily"))
+
+
 def pooled_model(spark: SparkSession, root: str) -> DataFrame:
     window_rows = _checkpointed(spark, _training_window(spark, root))
     return pooled.pooled_signals(window_rows, _checkpointed(spark, model.time_split(window_rows)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import sigmoid, utc_date_of_epoch
@@ -28,6 +28,12 @@ DEFAULT_MAX_ITER = 500
 MODEL_SCHEMA = "symbol string, coef array<double>, intercept double, n_train bigint"
 
 
+def inputs_and_label() -> list[Column]:
+    """The six features as doubles, NULL or NaN read as 0.0, and the next-day label, from feature rows."""
+    imputed = [F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c) for c in FEATURES]
+    return [*imputed, F.col("label_up_next_day").cast("int").alias("label")]
+
+
 def training_window(
     features: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS, raw_prices: DataFrame | None = None
 ) -> DataFrame:
@@ -44,12 +50,7 @@ def training_window(
         bars = raw_prices.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
         latest = bars.select(F.max(utc_date_of_epoch("ts"))).scalar()
     kept = features.where(F.col("date") >= F.date_sub(latest, lookback_days))
-    imputed = [
-        F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c) for c in FEATURES
-    ]
-    return kept.select(
-        "symbol", "date", *imputed, F.col("label_up_next_day").cast("int").alias("label")
-    )
+    return kept.select("symbol", "date", *inputs_and_label())
 
 
 def _symbol_window() -> Window:
